@@ -7,19 +7,21 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Unicode white space, as Python's str.strip understands it: the regex class
-# \s (with Unicode semantics) plus the C0 separators and the other Unicode
-# spaces, written as a Java/RE2 character class.
+# Unicode white space, the characters Python's str.isspace accepts: tab, line
+# feed, vertical tab, form feed, carriage return, the C0 separators 1C-1F,
+# space, next line, no-break space, ogham space, the spaces 2000-200A, line and
+# paragraph separators, narrow no-break, medium mathematical and ideographic
+# space. Written as a character class that Java and RE2 regexes both accept.
 WHITESPACE_CLASS = (
-    r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+    r"[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
-_STRIP_PATTERN = f"(?U)^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+STRIP_PATTERN = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 
 
 def strip_unicode(c: Column | str) -> Column:
     """Trim Unicode white space (tabs, no-break spaces, ...) at both ends; null stays null."""
-    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, _STRIP_PATTERN, "")
+    return F.regexp_replace(F.col(c) if isinstance(c, str) else c, STRIP_PATTERN, "")
 
 
 def normalize_term(c: Column | str) -> Column:
