@@ -162,3 +162,12 @@ def case_numeric_imputation(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+
+
+def minority_oversampling(spark: SparkSession, base: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """The case dataset's six count features grown to class parity by SMOTE."""
+    from medsafe.operators.oversampling import smote
+    from medsafe.plans.cases import COUNTS
+
+    ds = CaseTables(spark, base).dataset()
+    return smote(ds, "safety_report_id", COUNTS, LABEL, k, seed)

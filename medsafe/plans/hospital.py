@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medsafe.functions.time import duration
-from medsafe.operators.quantiles import column_quantiles, grouped_quantiles
+from medsafe.operators.quantiles import approx_quantiles, column_quantiles, grouped_quantiles
 from medsafe.session import broadcast_if_small, work_path
 from medsafe.sources.tables import load
 
@@ -404,3 +404,17 @@ def hospital_summary_job(spark: SparkSession, base: str, out_dir: str | None = N
     for name, df in sides.items():
         df.write.mode("overwrite").parquet(f"{out}/{name}")
     return spark.read.parquet(f"{out}/patient_summary")
+
+
+def lab_result_quantiles_approx(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
+    """Approximate 1st, 50th and 99th percentile per key lab (rank error about 1 / accuracy).
+
+    Uses Spark's mergeable quantile sketch, so memory per lab stays bounded
+    however many results the table holds.
+    """
+    labs = key_lab_events_report(spark, base)
+    names = labs.select("lab_name").distinct()
+    q = approx_quantiles(labs, "valuenum", [0.01, 0.5, 0.99], ["lab_name"], accuracy)
+    return names.join(q, "lab_name", "left").select(
+        "lab_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), F.col("q1").alias("q01"), "q50", "q99"
+    )
