@@ -384,3 +384,26 @@ def patient_feature_job(spark: SparkSession, base: str, out_dir: str | None = No
     feature_matrix(m).drop("ADR_flag").write.mode("overwrite").parquet(f"{out}/features")
     m.select("subject_id", "ADR_flag").write.mode("overwrite").parquet(f"{out}/label")
     return m
+
+
+def load_or_build(spark: SparkSession, path: str, build) -> tuple[DataFrame, bool]:
+    """Stored table at ``path`` if present, else ``build()`` written there first; (table, reused)."""
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        df = spark.read.parquet(path)
+        df.schema  # resolves the files
+        return df, True
+    except AnalysisException:
+        build().write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path), False
+
+
+def feature_store_resume(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
+    """Patient features from the store when present, otherwise built from raw tables and stored."""
+    from medsafe.session import checkpoint_root
+    import hashlib
+
+    path = store or f"{checkpoint_root(spark)}/medsafe/feature-store/{hashlib.sha1(base.encode()).hexdigest()[:16]}"
+    df, reused = load_or_build(spark, path, lambda: feature_matrix(PatientTables(spark, base).merged()))
+    return df.withColumn("from_store", F.lit(reused))

@@ -182,8 +182,8 @@ def table_profile(name: str, df: DataFrame) -> DataFrame:
     return df.agg(
         F.lit(name).alias("table_name"),
         F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct("subject_id").alias("subjects"),
-        F.count_distinct("hadm_id").alias("admissions"),
+        (F.count_distinct("subject_id") if "subject_id" in cols else null_l).alias("subjects"),
+        (F.count_distinct("hadm_id") if "hadm_id" in cols else null_l).alias("admissions"),
         (F.count_distinct("stay_id") if "stay_id" in cols else null_l).alias("stays"),
         (F.count_if(F.col("icd_version") == 9) if "icd_version" in cols else null_l).alias("icd9_rows"),
         (F.count_if(F.col("icd_version") == 10) if "icd_version" in cols else null_l).alias("icd10_rows"),
@@ -418,3 +418,62 @@ def lab_result_quantiles_approx(spark: SparkSession, base: str, accuracy: int =
     return names.join(q, "lab_name", "left").select(
         "lab_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), F.col("q1").alias("q01"), "q50", "q99"
     )
+
+
+# ---------------------------------------------------------------- ICU vital signs
+
+
+def extract_vitals(chartevents: DataFrame, codes: dict[int, str] = VITAL_SIGNS) -> DataFrame:
+    """Chart events of the vital-sign items, named; no unit conversion."""
+    return chartevents.where(F.col("itemid").isin(list(codes))).withColumn("vital_sign", code_name(codes))
+
+
+def vitals_per_stay(vitals: DataFrame) -> DataFrame:
+    """Mean, minimum and maximum of each vital sign per ICU stay, long form."""
+    v = F.col("valuenum")
+    return vitals.where(F.col("stay_id").isNotNull()).groupBy("stay_id", "vital_sign").agg(
+        F.avg(v).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max")
+    )
+
+
+def vital_sign_stats(vitals: DataFrame) -> DataFrame:
+    """Count, mean, sample std, min and max per vital sign, rounded half-even to 2 places."""
+    return measurement_stats(vitals, "vital_sign")
+
+
+# ---------------------------------------------------------------- typed ingest of text tables
+
+INGEST_TABLES = ["patients", "admissions", "icustays", "diagnoses_icd", "prescriptions", "labevents"]
+
+
+def read_text_table(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A headered CSV table: every column read as text, then cast to the declared types.
+
+    Time columns are parsed from ``yyyy-MM-dd HH:mm:ss`` text (blank is null;
+    malformed text is an error), dates from ``yyyy-MM-dd``.
+    """
+    from medsafe.functions.time import parse_timestamps
+    from medsafe.sources.tables import SCHEMAS
+
+    schema = SCHEMAS[name]
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    ts_cols = [f.name for f in schema.fields if f.dataType.simpleString() == "timestamp_ntz"]
+    typed = parse_timestamps(raw, ts_cols)
+    return typed.select(*[
+        F.col(f.name) if f.name in ts_cols else F.when(F.trim(F.col(f.name)) != "", F.col(f.name)).cast(f.dataType).alias(f.name)
+        for f in schema.fields
+    ])
+
+
+def ingest_hospital_tables(spark: SparkSession, folder: str, out_dir: str | None = None,
+                           tables: list[str] = INGEST_TABLES) -> DataFrame:
+    """Read each ``<folder>/<table>`` CSV with declared types, store it as Parquet, profile it."""
+    out = out_dir or work_path(spark, "hospital_ingest")
+    profiles = None
+    for t in tables:
+        typed = read_text_table(spark, f"{folder}/{t}", t)
+        typed.write.mode("overwrite").parquet(f"{out}/{t}.parquet")
+        stored = spark.read.parquet(f"{out}/{t}.parquet")
+        p = table_profile(t, stored)
+        profiles = p if profiles is None else profiles.unionByName(p)
+    return profiles

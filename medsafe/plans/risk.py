@@ -170,3 +170,44 @@ def case_one_hot_encoding(spark: SparkSession, base: str) -> DataFrame:
     for stage in b.pipeline.stages[: len(CATEGORICAL) + 1]:
         enc = stage.transform(enc)
     return enc.select("safety_report_id", "split", *[vector_to_array(f"{c}__oh").alias(f"{c}_onehot") for c in CATEGORICAL])
+
+
+def prediction_summary_report(spark: SparkSession, base: str, as_of: str = "2024-01-01 00:00:00") -> DataFrame:
+    """One summary record per patient from the risk model's scores and attributions."""
+    from medsafe.plans.scoring import prediction_summaries
+
+    rm, b, arr = _arrays(spark, base)
+    scored = score(b, rm.split(), b.meta["threshold"], [RISK_KEY])
+    top = explain.top_contributors_arrays(arr, b.features, RISK_KEY, 10)
+    patient = load(spark, base, "patients").select(RISK_KEY, F.col("anchor_age").alias("age"), "gender").join(
+        rm.tables.exposure_mean().select(RISK_KEY, "num_drugs"), RISK_KEY, "left")
+    return prediction_summaries(scored, top, patient, as_of, RISK_KEY)
+
+
+def end_to_end_training_run(spark: SparkSession, base: str) -> DataFrame:
+    """Build features, train, explain and audit in one run; one status row per step.
+
+    A failure while building features or training stops the run (the error is
+    raised); explanation and audit failures are recorded as warnings.
+    """
+    import time
+
+    from medsafe.plans.features import patient_feature_job
+
+    steps = []
+
+    def step(name, fn, fatal):
+        t = time.time()
+        try:
+            n = fn().count()
+            steps.append((name, "ok", f"{n} rows", time.time() - t))
+        except Exception as e:  # the run's contract: later steps only warn
+            if fatal:
+                raise
+            steps.append((name, "warning", str(e)[:500], time.time() - t))
+
+    step("features", lambda: patient_feature_job(spark, base), True)
+    step("train", lambda: risk_model_job(spark, base), True)
+    step("explain", lambda: global_importance(spark, base), False)
+    step("audit", lambda: model_audit_job(spark, base), False)
+    return spark.createDataFrame(steps, "step string, status string, detail string, seconds double")
