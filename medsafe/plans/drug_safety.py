@@ -34,6 +34,12 @@ class Extracts:
     def __init__(self, lines: DataFrame):
         self.lines = lines
         self._cache: dict[str, DataFrame] = {}
+        self._headers: list | None = None
+
+    def headers(self) -> list:
+        if self._headers is None:
+            self._headers = extracts.collect_headers(self.lines)
+        return self._headers
 
     def kind(self, keyword: str, columns: list[str]) -> DataFrame:
         """Parsed rows of one kind with the given fields (null where a header lacks one).
@@ -43,7 +49,7 @@ class Extracts:
         """
         key = keyword + ":" + ",".join(columns)
         if key not in self._cache:
-            self._cache[key] = extracts.parse_extract(self.lines, keyword, columns)
+            self._cache[key] = extracts.parse_extract(self.lines, keyword, columns, self.headers())
         return self._cache[key]
 
     def drug(self) -> DataFrame:

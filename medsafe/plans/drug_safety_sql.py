@@ -172,13 +172,17 @@ DRUG_CATALOG_SQL = CASE_ROWS_CTE + """
 SELECT row_number() OVER (ORDER BY drugname) AS position, drugname
 FROM (SELECT DISTINCT drugname FROM summary WHERE drugname IS NOT NULL)"""
 
-DRUG_SIGNAL_LOOKUP_SQL = CASE_ROWS_CTE + f""",
+LOOKUP_CTE = CASE_ROWS_CTE + f""",
 keyed AS (
   SELECT coalesce({_norm('drugname')}, '') AS name_key, drugname,
          coalesce(ADR_Rate, 0.0) AS adr_rate, coalesce(Severe_Outcome_Rate, 0.0) AS severe_rate,
          coalesce(ADR_Count, 0) AS adr_count
   FROM summary
-)
-SELECT name_key, adr_rate, severe_rate, adr_count FROM (
-  SELECT *, row_number() OVER (PARTITION BY name_key ORDER BY adr_count, drugname DESC) AS k FROM keyed
-) WHERE k = 1"""
+),
+lookup AS (
+  SELECT name_key, adr_rate, severe_rate, adr_count FROM (
+    SELECT *, row_number() OVER (PARTITION BY name_key ORDER BY adr_count, drugname DESC) AS k FROM keyed
+  ) WHERE k = 1
+)"""
+
+DRUG_SIGNAL_LOOKUP_SQL = LOOKUP_CTE + "\nSELECT * FROM lookup"

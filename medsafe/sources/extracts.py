@@ -92,29 +92,42 @@ def field_value(fields: Column, index0: Column) -> Column:
     return F.when(~v.isin(NULL_TOKENS), v)
 
 
-def parse_extract(lines: DataFrame, keyword: str, columns: list[str] | None = None) -> DataFrame:
+def collect_headers(lines: DataFrame) -> list[tuple[str, list[str]]]:
+    """(file_name, header names) of every file: one small row per file, read once."""
+    rows = _headers(lines, None).collect()
+    return [(r["file_name"], list(r["names"])) for r in rows]
+
+
+def _py_matches(keyword: str, file_name: str) -> bool:
+    name = file_name.rsplit("/", 1)[-1].lower()
+    return keyword.lower() in name and name.endswith(".txt")
+
+
+def parse_extract(lines: DataFrame, keyword: str, columns: list[str] | None = None,
+                  headers: list[tuple[str, list[str]]] | None = None) -> DataFrame:
     """Parse the data lines of every file matching ``keyword`` into named string fields.
 
     Fields are named by each file's own header, so files whose columns come in a
     different order parse alike. A line with more fields than its header is
     skipped; a shorter one gets nulls for the missing trailing fields. Empty
     lines are ignored. Returns ``file_name, line_no`` and the fields.
+    ``headers`` (from ``collect_headers``) avoids reading the headers again.
     """
-    headers = _headers(lines, keyword)
-    collected = headers.collect()  # one row per file: bounded by the file count
+    if headers is None:
+        headers = collect_headers(lines)
+    matched = sorted((f, n) for f, n in headers if _py_matches(keyword, f))
     if columns is None:
         columns = []
-        for r in sorted(collected, key=lambda r: r["file_name"]):
-            for n in r["names"]:
+        for _, names in matched:
+            for n in names:
                 if n not in columns:
                     columns.append(n)
     spark = lines.sparkSession
     schema = T.StructType(
         [T.StructField("file_name", T.StringType()), T.StructField("names", T.ArrayType(T.StringType()))]
     )
-    header_table = F.broadcast(
-        spark.createDataFrame([(r["file_name"], list(r["names"])) for r in collected], schema)
-    )
+    # One row per matching file, already held by the driver: a proven-small broadcast.
+    header_table = F.broadcast(spark.createDataFrame(matched, schema))
     data = (
         lines.where((F.col("line_no") > 1) & (F.col("line") != "") & matches_keyword(keyword))
         .join(header_table, "file_name")
