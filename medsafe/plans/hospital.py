@@ -190,19 +190,35 @@ def table_profile(name: str, df: DataFrame) -> DataFrame:
     )
 
 
-def table_profile_approx(name: str, df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As ``table_profile`` with HyperLogLog++ distinct counts (about 1% error)."""
+def table_profile_approx(name: str, df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+    """As ``table_profile`` with HyperLogLog++ distinct counts (about 1% error).
+
+    Estimates under ``exact_below`` (with a margin for the estimate's own
+    error) are replaced by an exact distinct count, which is cheap there
+    because the column has few values.
+    """
     cols = set(df.columns)
+    keys = [c for c in ["subject_id", "hadm_id", "stay_id"] if c in cols]
+    out_names = {"subject_id": "subjects", "hadm_id": "admissions", "stay_id": "stays"}
     null_l = F.lit(None).cast("bigint")
-    return df.agg(
-        F.lit(name).alias("table_name"),
+    row = df.agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.approx_count_distinct("subject_id", rsd).alias("subjects"),
-        F.approx_count_distinct("hadm_id", rsd).alias("admissions"),
-        (F.approx_count_distinct("stay_id", rsd) if "stay_id" in cols else null_l).alias("stays"),
+        *[F.approx_count_distinct(k, rsd).alias(out_names[k]) for k in keys],
         (F.count_if(F.col("icd_version") == 9) if "icd_version" in cols else null_l).alias("icd9_rows"),
         (F.count_if(F.col("icd_version") == 10) if "icd_version" in cols else null_l).alias("icd10_rows"),
-    )
+    ).first()
+    values = {out_names[k]: row[out_names[k]] for k in keys}
+    margin = int(exact_below * (1 + 5 * rsd)) + 1
+    small = [k for k in keys if values[out_names[k]] < margin]
+    if small:
+        exact = df.agg(*[F.count_distinct(k).alias(out_names[k]) for k in small]).first()
+        for k in small:
+            values[out_names[k]] = exact[out_names[k]]
+    record = (name, row["row_count"], values.get("subjects"), values.get("admissions"), values.get("stays"),
+              row["icd9_rows"], row["icd10_rows"])
+    return df.sparkSession.createDataFrame(
+        [record], "table_name string, row_count bigint, subjects bigint, admissions bigint, stays bigint, "
+                  "icd9_rows bigint, icd10_rows bigint")
 
 
 def mean_events_per_key(name: str, df: DataFrame, key: str = "hadm_id") -> DataFrame:
