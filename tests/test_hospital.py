@@ -80,3 +80,36 @@ def test_patient_without_admissions_zero_filled(spark):
     icu = spark.createDataFrame([], "subject_id long, hadm_id long, los double")
     r = h.patient_summary(p, e, ev, ev, ev, icu).collect()[0]
     assert r["num_admissions"] == 0 and r["avg_los_days"] is None and r["total_icu_los_days"] == 0.0
+
+
+def test_approx_profile_within_bounds(spark, dataset):
+    folder, _ = dataset
+    exact = {r["table_name"]: r for r in h.fact_table_profile(spark, folder).collect()}
+    approx = {r["table_name"]: r for r in h.fact_table_profile_approx(spark, folder).collect()}
+    for t, e in exact.items():
+        a = approx[t]
+        assert (a["row_count"], a["icd9_rows"], a["icd10_rows"]) == (e["row_count"], e["icd9_rows"], e["icd10_rows"])
+        for c in ["subjects", "admissions", "stays"]:
+            if e[c] is None:
+                assert a[c] is None
+            elif e[c] < 1000:
+                assert a[c] == e[c]
+            else:
+                assert abs(a[c] - e[c]) <= 0.05 * e[c]
+
+
+def test_approx_lab_quantiles_rank_error(spark, dataset):
+    import math
+
+    folder, _ = dataset
+    labs = h.key_lab_events_report(spark, folder).where("valuenum IS NOT NULL")
+    values = {}
+    for r in labs.select("lab_name", "valuenum").collect():
+        values.setdefault(r["lab_name"], []).append(r["valuenum"])
+    for r in h.lab_result_quantiles_approx(spark, folder).collect():
+        v = sorted(values.get(r["lab_name"], []))
+        assert r["n"] == len(v)
+        for p, name in [(0.01, "q01"), (0.5, "q50"), (0.99, "q99")]:
+            target = math.ceil(p * len(v))
+            ranks = [i + 1 for i, x in enumerate(v) if x == r[name]]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(v) + 1
