@@ -18,7 +18,7 @@ from medsafe.functions.text import normalize_key
 from medsafe.operators.quantiles import column_medians, column_quantiles
 from medsafe.operators.ranking import row_positions
 from medsafe.plans import drug_safety, hospital
-from medsafe.session import broadcast_if_small, materialize, work_path
+from medsafe.session import broadcast_if_small, materialize, session_memo, work_path
 from medsafe.sources.tables import load
 
 HIGH_RISK_RATE = 0.1
@@ -208,7 +208,9 @@ class PatientTables:
         return load(self.spark, self.base, name)
 
     def lookup(self) -> DataFrame:
-        return self._get("lookup", lambda: drug_safety.drug_signal_lookup(drug_safety.drug_safety(self.spark, self.base)))
+        return self._get("lookup", lambda: session_memo(
+            self.spark, f"signal-lookup:{self.base}",
+            lambda: drug_safety.drug_signal_lookup(drug_safety.drug_safety(self.spark, self.base))))
 
     def signals(self) -> DataFrame:
         return self._get("signals", lambda: prescription_signals(self.t("prescriptions"), self.lookup()))
@@ -270,7 +272,7 @@ class PatientTables:
                 .join(self.patient_panel(), "subject_id", "left")
                 .join(label, "subject_id", "left")
             )
-        return self._get("merged", build)
+        return self._get("merged", lambda: session_memo(self.spark, f"merged:{self.base}", build))
 
 
 def feature_columns(merged: DataFrame, exclude: list[str] = NON_FEATURES) -> list[str]:

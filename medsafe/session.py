@@ -60,3 +60,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+_MEMO: dict[tuple[str, str], DataFrame] = {}
+
+
+def session_memo(spark: SparkSession, key: str, build) -> DataFrame:
+    """Build a derived table once per Spark application and reuse it (checkpointed copy).
+
+    For tables derived from an immutable input release (lookups, merged
+    feature sets) that several jobs of one session read.
+    """
+    k = (spark.sparkContext.applicationId, key)
+    if k not in _MEMO:
+        _MEMO[k] = materialize(build())
+    return _MEMO[k]
