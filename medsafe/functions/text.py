@@ -60,3 +60,19 @@ def clean_column_names(df: DataFrame) -> DataFrame:
             raise ValueError(f"columns {seen[n]!r} and {old!r} both clean to {n!r}")
         seen[n] = old
     return df.toDF(*new)
+
+
+def conform_columns(df: DataFrame, schema: list[tuple[str, str]], aliases: dict[str, str] | None = None) -> DataFrame:
+    """Select ``schema``'s columns in order: aliased names are renamed, absent ones added as typed nulls."""
+    aliases = aliases or {}
+    present = set(df.columns)
+    out = []
+    for name, dtype in schema:
+        src = next((a for a, n in aliases.items() if n == name and a in present), name if name in present else None)
+        out.append((F.col(src) if src is not None else F.lit(None)).cast(dtype).alias(name))
+    return df.select(*out)
+
+
+def fill_counts(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Null becomes 0 in the named columns only (counts after a left join)."""
+    return df.fillna(0, subset=[c for c in cols if c in df.columns])

@@ -493,3 +493,11 @@ def ingest_hospital_tables(spark: SparkSession, folder: str, out_dir: str | None
         p = table_profile(t, stored)
         profiles = p if profiles is None else profiles.unionByName(p)
     return profiles
+
+
+def value_distribution(df: DataFrame, col: str, name: str = "count") -> DataFrame:
+    """Rows per non-null value, most frequent first (ties by value)."""
+    return (
+        df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(name))
+        .orderBy(F.col(name).desc(), F.col(col).asc())
+    )

@@ -95,3 +95,26 @@ def test_risk_report_export_names_files(spark):
     assert names == ["report=ADR_Report_1_20240102_030405.csv", "report=ADR_Report_2_20240102_030405.csv"]
     back = spark.read.option("header", True).csv(out + "/r").where(F.col("subject_id") == "1").first()
     assert back["Risk_Category"] == "Moderate"
+
+
+def test_write_tables_round_trip(spark):
+    from medsafe.sources.sinks import write_tables
+
+    df = spark.createDataFrame([(1, "a", [1.0, 2.0]), (2, None, None)], "id long, s string, v array<double>")
+    out = tempfile.mkdtemp(prefix="tables-")
+    paths = write_tables({"t": df}, out, "csv")
+    back = spark.read.option("header", True).csv(paths["t"]).orderBy("id").collect()
+    assert [(r["id"], r["s"], r["v"]) for r in back] == [("1", "a", "[1.0,2.0]"), ("2", None, None)]
+
+
+def test_conform_and_fill(spark):
+    from medsafe.functions.text import clean_column_names, conform_columns, fill_counts
+
+    df = spark.createDataFrame([(1, None)], "`Safety report id` long, `Drug count` long")
+    clean = clean_column_names(df)
+    assert clean.columns == ["safety_report_id", "drug_count"]
+    conf = conform_columns(clean, [("safety_report_id", "string"), ("drugs", "bigint"), ("sex", "string")], {"drug_count": "drugs"})
+    assert conf.columns == ["safety_report_id", "drugs", "sex"]
+    assert fill_counts(conf, ["drugs"]).first()["drugs"] == 0
+    with pytest.raises(ValueError):
+        clean_column_names(spark.createDataFrame([(1, 2)], "`A b` long, `a_b` long"))
