@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medsafe.operators.ranking import running_totals
+from medsafe.session import broadcast_if_small
 
 
 def _lerp(a, b, t):
@@ -69,10 +70,10 @@ def grouped_quantiles(
     for i in range(len(probs)):
         h = covers(f"_lo{i}") | covers(f"_hi{i}")
         hit_any = h if hit_any is None else hit_any | h
-    # ``targets`` has one row per group (few groups by design), so it is broadcast.
+    # ``targets`` has one row per group: broadcast once its size is checked.
     picked = (
-        cum.join(F.broadcast(targets), groups, "inner") if groups
-        else cum.crossJoin(F.broadcast(targets))
+        cum.join(broadcast_if_small(targets), groups, "inner") if groups
+        else cum.crossJoin(F.broadcast(targets))  # a single row
     ).where(hit_any)
     aggs = []
     for i in range(len(probs)):

@@ -85,7 +85,7 @@ def fairness_audit(scored: DataFrame, dimensions: dict[str, F.Column], min_n: in
     s = M.evaluation_summary(long, ["dimension", "group_value"], 0.5, label, score)
     s = s.where((F.col("n_samples") >= min_n) | (F.col("dimension") == "overall"))
     overall = s.where(F.col("dimension") == "overall").select(F.col("auc").alias("_oa"))
-    return s.crossJoin(F.broadcast(overall)).select(
+    return s.crossJoin(F.broadcast(overall)).select(  # the single overall row
         "dimension", "group_value", "n_samples", "auc", "accuracy", "precision", "recall", "f1", "positive_rate",
         (F.col("auc") - F.col("_oa")).alias("auc_gap"),
     )

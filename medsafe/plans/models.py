@@ -110,6 +110,7 @@ def _weight_column(df: DataFrame, label: str, weights: DataFrame | None) -> Data
     if weights is None:
         return df.withColumn("_w", F.lit(1.0))
     w = weights.select(label, F.col("weight").alias("_w"))
+    # One row per class, built on the driver from the collected class counts.
     return df.join(F.broadcast(w), label, "left").withColumn("_w", F.coalesce("_w", F.lit(1.0)))
 
 
