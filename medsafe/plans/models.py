@@ -114,33 +114,54 @@ def _weight_column(df: DataFrame, label: str, weights: DataFrame | None) -> Data
     return df.join(F.broadcast(w), label, "left").withColumn("_w", F.coalesce("_w", F.lit(1.0)))
 
 
-def fit_risk_model(split: DataFrame, feats: list[str], params: dict = RISK_PARAMS, weight: bool = True,
-                   train_rows: DataFrame | None = None) -> Bundle:
-    """Fit boosted trees on train (or ``train_rows``), early-stopped on validation.
+def best_round(losses: list[float], patience: int = 50) -> int:
+    """Rounds to keep: the best validation loss, stopping once ``patience`` rounds bring no gain."""
+    best, best_i = float("inf"), 0
+    for i, loss in enumerate(losses):
+        if loss < best:
+            best, best_i = loss, i
+        elif i - best_i >= patience:
+            break
+    return best_i + 1
+
 
-    Spark's GBT stops at the first round whose validation loss does not improve
-    (``validationTol=0``); it is first-order and samples columns per node.
+def fit_risk_model(split: DataFrame, feats: list[str], params: dict = RISK_PARAMS, weight: bool = True,
+                   train_rows: DataFrame | None = None, patience: int = 50) -> Bundle:
+    """Fit boosted trees on train (or ``train_rows``), early-stopped on the validation split.
+
+    All rounds are fitted first; the validation log loss after every round
+    (``evaluateEachIteration``) then gives the round count after which
+    ``patience`` further rounds brought no gain, and the model is refitted to
+    that many rounds when it is shorter (same seed and input, so the same
+    leading trees). Spark's GBT is first-order and samples columns per node.
     """
     train = train_rows if train_rows is not None else split.where(F.col("split") == "train")
     fill = column_medians(split.where(F.col("split") == "train"), feats)
     meta = {"numeric_fill": fill}
-    val = split.where(F.col("split") == "validation")
-    fit_rows = train.select(*feats, RISK_LABEL).withColumn("_val", F.lit(False)).unionByName(
-        val.select(*feats, RISK_LABEL).withColumn("_val", F.lit(True))
-    )
     weights = class_weights(train, RISK_LABEL) if weight else None
-    fit_rows = _weight_column(_prepare(fit_rows, meta), RISK_LABEL, weights).withColumn(
-        "_label", F.col(RISK_LABEL).cast("double")
-    )
-    fit_rows = materialize(fit_rows)
+
+    def rows(df):
+        return _weight_column(_prepare(df.select(*feats, RISK_LABEL), meta), RISK_LABEL, weights).withColumn(
+            "_label", F.col(RISK_LABEL).cast("double"))
+
+    fit_rows = materialize(rows(train))
     assembler = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(
-        featuresCol="features", labelCol="_label", weightCol="_w", maxIter=params["rounds"],
-        stepSize=params["step"], maxDepth=params["depth"], subsamplingRate=params["row_sample"],
-        featureSubsetStrategy=str(params["col_sample"]), seed=params["seed"],
-        validationIndicatorCol="_val", validationTol=0.0, lossType="logistic",
-    )
-    pipeline = Pipeline(stages=[assembler, gbt]).fit(fit_rows)
+
+    def gbt(rounds):
+        return GBTClassifier(
+            featuresCol="features", labelCol="_label", weightCol="_w", maxIter=rounds,
+            stepSize=params["step"], maxDepth=params["depth"], subsamplingRate=params["row_sample"],
+            featureSubsetStrategy=str(params["col_sample"]), seed=params["seed"], lossType="logistic",
+        )
+
+    pipeline = Pipeline(stages=[assembler, gbt(params["rounds"])]).fit(fit_rows)
+    val = split.where(F.col("split") == "validation")
+    kept = params["rounds"]
+    if not val.isEmpty():
+        losses = pipeline.stages[-1].evaluateEachIteration(assembler.transform(rows(val)))
+        kept = best_round(list(losses), patience)
+        if kept < params["rounds"]:
+            pipeline = Pipeline(stages=[assembler, gbt(kept)]).fit(fit_rows)
     meta.update({
         "model_type": "gradient_boosted_trees",
         "feature_names": feats,
@@ -148,6 +169,7 @@ def fit_risk_model(split: DataFrame, feats: list[str], params: dict = RISK_PARAM
         "params": params,
         "class_weighted": weight,
         "n_trees": pipeline.stages[-1].getNumTrees,
+        "early_stopping_patience": patience,
         "trained_at": _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S"),
     })
     return Bundle(pipeline, meta)
