@@ -134,3 +134,30 @@ def test_smote_leaves_small_minority_alone(spark):
     df = spark.createDataFrame(rows, "k string, a double, y int")
     out = smote(df, "k", ["a"], "y", 5, 42)
     assert out.count() == 30 and out.where("synthetic").count() == 0
+
+
+def test_best_round_patience():
+    from medsafe.plans.models import best_round
+
+    assert best_round([5, 4, 3, 3.5, 3.6, 2.9, 3.0], patience=2) == 3
+    assert best_round([5, 4, 3, 3.5, 3.6, 2.9, 3.0], patience=3) == 6
+    assert best_round([1.0] * 10, patience=50) == 1
+
+
+def test_fit_with_oversampled_train_rows(spark):
+    from medsafe.operators.sampling import stratified_split
+    from medsafe.plans.models import fit_risk_model
+
+    df = _toy(spark, 240, 9).withColumnRenamed("id", "subject_id").withColumnRenamed("y", "ADR_flag")
+    split = stratified_split(df, "subject_id", "ADR_flag", [("train", 0.7), ("validation", 0.15), ("test", 0.15)])
+    train = split.where("split = 'train'")
+    grown = smote(train, "subject_id", ["x1", "x2", "x3"], "ADR_flag", 5, 42).drop("synthetic")
+    counts = {r["ADR_flag"]: r["count"] for r in grown.groupBy("ADR_flag").count().collect()}
+    assert len(set(counts.values())) == 1
+    params = {"rounds": 12, "step": 0.3, "depth": 2, "row_sample": 0.8, "col_sample": 0.8, "seed": 42}
+    b = fit_risk_model(split, ["x1", "x2", "x3"], params, True, grown, patience=3)
+    assert 1 <= b.meta["n_trees"] <= 12
+    s = score(b, split.where("split = 'test'"), 0.5, ["ADR_flag"])
+    from medsafe.operators.metrics import roc_auc
+
+    assert roc_auc(s.withColumnRenamed("ADR_flag", "label")).first()["auc"] > 0.85
