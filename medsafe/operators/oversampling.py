@@ -73,7 +73,10 @@ def nearest_vectors(vectors: DataFrame, feats: list[str], k: int) -> DataFrame:
     h = float(stats["h"] or 0.0) or 1.0
     lo = float(stats["lo"] or 0.0)
     span = (float(stats["hi"] or 0.0) - lo) / h
-    bucket = lambda x: F.floor((x - F.lit(lo)) / F.lit(h)).cast("long")
+
+    def bucket(x):
+        return F.floor((x - F.lit(lo)) / F.lit(h)).cast("long")
+
     r_eff = F.coalesce(radius, F.lit(span * h + 1.0))
     probe = pos.where(F.col("m") - 1 < k).select(
         "vid", "m", "_s", *feats, r_eff.alias("_band"),

@@ -79,12 +79,11 @@ def balanced_training_run(spark: SparkSession, base: str, oversample: bool = Fal
               "ae_extract_lines"]:
         load(spark, base, t).schema  # fails fast when an input is missing
     rm = RiskModel(spark, base, weight=weight, oversample=oversample)
-    b = rm.bundle()
+    rm.bundle()
     fitted = rm.train_rows_fitted().count()
     out = out_dir or work_path(spark, "balanced_training")
     m = rm.metrics().withColumn("train_rows_fitted", F.lit(fitted).cast("bigint"))
     m.write.mode("overwrite").parquet(f"{out}/metrics")
-    _ = b
     return spark.read.parquet(f"{out}/metrics").select(
         "split", "n_samples", "positives", "train_rows_fitted", "threshold", "auc", "accuracy", "precision",
         "recall", "f1", "average_precision", "log_loss")
