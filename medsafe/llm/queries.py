@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from medsafe.llm import decontamination, mixing, secrets, similarity, toxicity
+from medsafe.llm import chat, decontamination, extraction, language, mixing, perplexity, pii, secrets, similarity, toxicity
+from medsafe.llm.spans import checksum
 from medsafe.llm.words import held_out
 
 TOXIC = 0.3
@@ -17,18 +20,22 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def span_columns(spans: str, kinds: Sequence[str], base: Sequence[str]) -> list[Column]:
-    """Number of spans of each ``base`` kind, the checksum of their list, and the list of all spans."""
+def span_columns(spans: str, kinds: Sequence[str], base: Sequence[str], least: float = 0.0) -> list[Column]:
+    """Number of spans of each ``base`` kind, the checksum of their list, and the list of all spans.
+
+    Only spans with a score of at least ``least`` count as found by patterns.
+    """
     def listed(own: Column) -> Column:
         keyed = F.transform(own, lambda s: F.struct(s["start"], F.array_position(F.lit(list(kinds)), s["kind"]), s["end"], s["kind"]))
         return F.array_join(F.transform(F.array_sort(keyed), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     found = F.col(spans)
 
+    sure = F.filter(found, lambda s: s["kind"].isin(list(base)) & (s["score"] >= least))
+
     def number(kind: str) -> Column:
-        return F.size(F.filter(found, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+        return F.size(F.filter(sure, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    sure = F.filter(found, lambda s: s["kind"].isin(list(base)))
     return [*map(number, base), F.sha2(listed(sure), 256).alias("base_sha256"), listed(found).alias("spans")]
 
 
@@ -67,3 +74,49 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of every document."""
     return similarity.similar_documents(_table(spark, folder, "documents"))
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts, perplexity and verdict of every document."""
+    return perplexity.quality_verdicts(_table(spark, folder, "documents"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language of every document, learned outside the held-out quarter."""
+    docs = _table(spark, folder, "documents")
+    find = language.language_finder(language.learn(docs.where(~held_out(F.col("doc_id")))))
+    found = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), find("text").alias("f"))
+    return found.select("doc_id", "held_out", F.col("f.lang").alias("lang_pred"), "f.score", "f.spans")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document."""
+    find = pii.personal_data_finder(pii.default_tagger())
+    found = _table(spark, folder, "documents").select("doc_id", find("text")["spans"].alias("found"))
+    return found.select("doc_id", *span_columns("found", pii.KINDS, pii.KINDS, least=1.0))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    texts = extraction.main_texts(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+@F.pandas_udf(StructType().add("n_turns", "long").add("turns_sha256", "string").add("loss_chars", "long").add("loss_sha256", "string"))
+def _read_back(formatted: pd.Series, masks: pd.Series) -> pd.DataFrame:
+    out = []
+    for text, mask in zip(formatted, masks, strict=True):
+        turns = chat.read_turns(text)
+        learned = "".join(chat.unescaped(text[m["start"] : m["end"]]) for m in mask)
+        out.append((len(turns), checksum("".join(f"{r}\n{t}\n" for r, t in turns)), len(learned), checksum(learned)))
+    return pd.DataFrame(out, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256"])
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Turns and learned text of each formatted conversation, read back from the formatted text."""
+    formatted = chat.format_conversations(chat.replies_in_order(conversations))
+    read = formatted.select(
+        F.when(F.col("tree") != -(2**63), F.col("tree")).alias("conv_id"),
+        _read_back("formatted", "mask").alias("r"), F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+    return read.select("conv_id", "r.*", "formatted_chars")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 #: Bytes joined at once, unless a single text is longer.
-BUFFER_BYTES = 1 << 22
+BUFFER_BYTES = 1 << 21
 
 
 def byte_classes(separators: Sequence[int], lower: bool) -> np.ndarray:
