@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from medsafe.llm.storage import stored
+from medsafe.llm.words import frame
 
 START, END = "<|im_start|>", "<|im_end|>"
 LEARNED_ROLE = "assistant"
@@ -90,7 +91,7 @@ FORMATTED = StructType().add("formatted", "string").add("mask", ArrayType(Struct
 @F.pandas_udf(FORMATTED)
 def _formatted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for conversations in batches:
-        yield pd.DataFrame([format_turns([(t["role"], t["text"]) for t in c]) for c in conversations], columns=FORMATTED.names)
+        yield frame([format_turns([(t["role"], t["text"]) for t in c]) for c in conversations], FORMATTED.names)
 
 
 def format_conversations(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:

@@ -118,7 +118,7 @@ def passage_finder(phrases: Phrases, clean: bool) -> Callable[[Column], Column]:
                     if clean and own.any():
                         cleaned = _without(found, lo, own, i)
                     out.append((hi - lo, int(own.sum()), names, None if cleaned is None else cleaned.decode("utf-8", "replace")))
-            yield pd.DataFrame(out, columns=RESULT.names)
+            yield W.frame(out, RESULT.names)
 
     return find
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from medsafe.llm.page_tokens import pieces, plain
-from medsafe.llm.words import fresh_name
+from medsafe.llm.words import frame, fresh_name
 
 #: A template token stands on this share of a host's pages at least, and its slot holds this share of their text.
 MOST_PAGES, MOST_TEXT = 0.8, 0.9
@@ -53,7 +53,7 @@ def _boxes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                         times[path].add(turn if depth else 0)
             whole = max(inside.values(), default=0)
             out += [(host, page, path, len(times[path]) or 1, path.count(">"), size, whole) for path, size in inside.items()]
-        yield pd.DataFrame(out, columns=["host", "page", "token", "times", "depth", "size", "whole"])
+        yield frame(out, ["host", "page", "token", "times", "depth", "size", "whole"])
 
 
 def article_slots(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:

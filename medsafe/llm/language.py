@@ -170,6 +170,6 @@ def language_finder(model: Model) -> Callable[[Column], Column]:
                         for x, y in zip(cuts, ends, strict=True)
                     ]
                     out.append((model.languages[letters.argmax()], float(letters.max() / letters.sum()), spans))
-            yield pd.DataFrame(out, columns=RESULT.names)
+            yield W.frame(out, RESULT.names)
 
     return find

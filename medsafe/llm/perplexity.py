@@ -64,7 +64,7 @@ def _grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 sums += np.bincount(_codes(texts[a:b])[0], minlength=CELLS)
     for lang, sums in total.items():
         seen = np.flatnonzero(sums)
-        yield pd.DataFrame({"lang": lang, "gram": seen.astype(np.int32), "n": sums[seen]})
+        yield pd.DataFrame({"lang": np.full(len(seen), lang, object), "gram": seen.astype(np.int32), "n": sums[seen]})
 
 
 def kneser_ney(counts: np.ndarray) -> np.ndarray:
@@ -146,7 +146,7 @@ def text_quality(models: dict[str, np.ndarray]) -> Callable[[Column, Column], Co
                         n_words[i], len(t) - sum(map(t.count, _SPACES)), sum(map(t.count, _SYMBOLS)),
                         len(lines) - len(set(lines)), repeated[i], perplexity,
                     ))
-            yield pd.DataFrame(out, columns=RESULT.names)
+            yield W.frame(out, RESULT.names)
 
     return measure
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from medsafe.llm import crf
 from medsafe.llm.pii_examples import LABELS, Sentence, labelled_sentences
 from medsafe.llm.spans import SPANS, Span, overlaps
+from medsafe.llm.words import frame
 
 KINDS = ("email", "ip", "card", "phone")
 #: Characters on both sides of a number that the field reads too.
@@ -147,6 +148,6 @@ def personal_data_finder(tagger: Tagger) -> Callable[[Column], Column]:
             asked = [x for x in asked if x[2]]
             for (i, a, tokens), labels in zip(asked, tagger.labels([[m[0] for m in x[2]] for x in asked]), strict=True):
                 found[i] += [s for s in _runs(texts[i], a, tokens, labels) if not overlaps(s[0], s[1], found[i])]
-            yield pd.DataFrame({"spans": [[(*s, 1.0 if k < n else 0.5) for k, s in enumerate(own)] for own, n in zip(found, sure, strict=True)]})
+            yield frame([([(*s, 1.0 if k < n else 0.5) for k, s in enumerate(own)],) for own, n in zip(found, sure, strict=True)], ["spans"])
 
     return find

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from medsafe.llm import chat, decontamination, extraction, language, mixing, perplexity, pii, secrets, similarity, toxicity
 from medsafe.llm.spans import checksum
-from medsafe.llm.words import held_out
+from medsafe.llm.words import frame, held_out
 
 TOXIC = 0.3
 
@@ -109,7 +109,7 @@ def _read_back(formatted: pd.Series, masks: pd.Series) -> pd.DataFrame:
         turns = chat.read_turns(text)
         learned = "".join(chat.unescaped(text[m["start"] : m["end"]]) for m in mask)
         out.append((len(turns), checksum("".join(f"{r}\n{t}\n" for r, t in turns)), len(learned), checksum(learned)))
-    return pd.DataFrame(out, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256"])
+    return frame(out, ["n_turns", "turns_sha256", "loss_chars", "loss_sha256"])
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:

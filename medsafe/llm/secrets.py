@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from medsafe.llm.secret_findings import Finding, labelled_findings
 from medsafe.llm.spans import SPANS, Span, masked, overlaps
+from medsafe.llm.words import frame
 
 KINDS = ("assign", "access", "hex", "model")
 BEFORE, INSIDE, AFTER = 16, 40, 8
@@ -158,7 +159,7 @@ def secret_finder(network: Network, mask: bool) -> Callable[[Column], Column]:
                 if s[2] != "model" or score >= network.threshold:
                     found[i].append((*s, float(score)))
             cleaned = [masked(t, [s[:3] for s in f]) if mask and t else t if mask else None for t, f in zip(values, found, strict=True)]
-            yield pd.DataFrame({"spans": found, "masked": cleaned})
+            yield frame(list(zip(found, cleaned, strict=True)), RESULT.names)
 
     return find
 

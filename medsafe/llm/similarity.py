@@ -60,6 +60,11 @@ def _firsts(sets: list[np.ndarray]) -> np.ndarray:
     return out
 
 
+def firsts(shingles: np.ndarray) -> np.ndarray:
+    """The first shingle of one (non-empty) set under each order."""
+    return _firsts([shingles])[0].view(np.int64)
+
+
 def _id(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
@@ -87,7 +92,7 @@ def _sketched(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
                     flush()
         flush()
         each = iter(prefixes)
-        yield pd.DataFrame({"n_shingles": ns, "set_id": ids, "prefixes": [next(each) if x else None for x in full]})
+        yield W.frame(list(zip(ns, ids, [next(each) if x else None for x in full], strict=True)), ["n_shingles", "set_id", "prefixes"])
 
 
 def _linked(a: np.ndarray, b: np.ndarray) -> bool:
@@ -126,14 +131,14 @@ def _links_of_block(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.drop_duplicates("set_id")
     ids = list(rows["set_id"])
     found = spanning_links([np.frombuffer(s, np.uint64) for s in rows["shingles"]]) if len(ids) > 1 else []
-    return pd.DataFrame({"u": [ids[a] for a, _ in found], "v": [ids[b] for _, b in found]}, columns=["u", "v"])
+    return W.frame([(ids[a], ids[b]) for a, b in found], ["u", "v"])
 
 
 @F.pandas_udf(StructType().add("set_id", "binary").add("shingles", "binary"))
 def _packed(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
     for texts in batches:
         sets = list(shingle_sets(list(texts)))
-        yield pd.DataFrame({"set_id": [_id(s) for s in sets], "shingles": [s.tobytes() for s in sets]})
+        yield W.frame([(_id(s), s.tobytes()) for s in sets], ["set_id", "shingles"])
 
 
 def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -18,9 +18,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, LongType
 
 from medsafe.llm import words as W
+from medsafe.llm.similarity import ORDERS, firsts, shingle_sets
 
 #: Labelled texts used for learning, about; more don't change the weights much.
 TRAINING_ROWS = 6_000
@@ -131,7 +132,27 @@ def _stem_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             every.update(stems)
             if label:
                 toxic.update(stems)
-    yield pd.DataFrame({"stem": list(toxic), "toxic": list(toxic.values()), "n": [every[s] for s in toxic]})
+    yield W.frame([(s, n, every[s]) for s, n in toxic.items()], ["stem", "toxic", "n"])
+
+
+@F.pandas_udf(ArrayType(LongType()))
+def _first_shingles(texts: pd.Series) -> pd.Series:
+    return pd.Series([list(firsts(s)) if len(s) else [0] * ORDERS for s in shingle_sets([t.encode("utf-8", "replace") for t in texts])], dtype=object)
+
+
+def _without_kin(sample: DataFrame) -> DataFrame:
+    """The sample with one text of each family of near copies, which would vouch for each other's words.
+
+    Of texts with the same first shingle under any of 36 orders, one stays. The table that decides this
+    is as small as the sample.
+    """
+    found = sample.select(F.xxhash64("text").alias("text_hash"), _first_shingles("text").alias("firsts")).toPandas()
+    shingles = np.array(found["firsts"].tolist(), np.int64).reshape(-1, ORDERS)
+    left = np.arange(len(found))
+    for k in range(ORDERS):
+        left = left[np.sort(np.unique(shingles[left, k], return_index=True)[1])]
+    kept = sample.sparkSession.createDataFrame([(int(x),) for x in found["text_hash"].iloc[left]], "kept long")
+    return sample.join(F.broadcast(kept), F.xxhash64("text") == F.col("kept"), "left_semi").dropDuplicates(["text"])
 
 
 def _insult_stems(sample: DataFrame, share: float) -> tuple[list[str], list[str]]:
@@ -164,9 +185,7 @@ def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic", rows: i
     insults = INSULTS.split()
     n = known.count()
     if n:
-        # copies of one text must not vouch for its words: a text counts once by its opening words
-        known = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < (1 << 20) * min(1.0, rows / n))
-        known = known.withColumn("opening", F.xxhash64(F.substring("text", 1, 80))).dropDuplicates(["opening"]).drop("opening").cache()
+        known = _without_kin(known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < (1 << 20) * min(1.0, rows / n))).cache()
     share = (known.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0) if n else 0.0
     if not 0 < share < 1:
         return Model(insults, [], list(CONTEXTS.values()), -4.0)
@@ -176,7 +195,7 @@ def learn(labelled: DataFrame, text: str = "text", toxic: str = "toxic", rows: i
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"found": [clause_counts(t, attacks) for t in b["text"]], "toxic": b["toxic"]})
+            yield W.frame([(clause_counts(t, attacks), y) for t, y in zip(b["text"], b["toxic"], strict=True)], ["found", "toxic"])
 
     seen = known.mapInPandas(counted, "found array<int>, toxic boolean").groupBy("found", "toxic").count().toPandas()
     known.unpersist()

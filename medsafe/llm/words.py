@@ -10,6 +10,7 @@ from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -128,3 +129,8 @@ def fresh_name(df: DataFrame, stem: str) -> str:
 def held_out(doc_id: Column) -> Column:
     """Rows kept apart from all training: a quarter, by checksum of the id."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
+
+
+def frame(rows: Sequence[Sequence], names: Sequence[str]) -> pd.DataFrame:
+    """Rows as plain Python objects, which convert to Arrow alike however many there are."""
+    return pd.DataFrame(rows, columns=list(names), dtype=object)
