@@ -132,7 +132,7 @@ def _stem_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             every.update(stems)
             if label:
                 toxic.update(stems)
-    yield W.frame([(s, n, every[s]) for s, n in toxic.items()], ["stem", "toxic", "n"])
+    yield W.frame([(s, toxic[s], n) for s, n in every.items()], ["stem", "toxic", "n"])
 
 
 @F.pandas_udf(ArrayType(LongType()))
@@ -160,7 +160,7 @@ def _insult_stems(sample: DataFrame, share: float) -> tuple[list[str], list[str]
 
     The shortest ones are taken, and lengthened while they cover as many texts.
     """
-    counts = sample.mapInPandas(_stem_counts, "stem string, toxic long, n long").groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
+    counts = sample.coalesce(8).mapInPandas(_stem_counts, "stem string, toxic long, n long").groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     p = F.col("toxic") / F.col("n")
     gain = F.col("toxic") * F.log(p / share) + F.when(p < 1, (F.col("n") - F.col("toxic")) * F.log((1 - p) / (1 - share))).otherwise(0)
     rows = counts.where((p >= max(0.3, 2 * share)) & (gain >= 12)).select("stem", "toxic", (p >= 0.8).alias("sure")).collect()
