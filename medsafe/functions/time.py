@@ -19,7 +19,7 @@ def with_duration(df: DataFrame, start: str, end: str, unit: str, name: str) ->
     return df.withColumn(name, duration(start, end, unit))
 
 
-def parse_timestamps(df: DataFrame, cols: list[str], fmt: str = "yyyy-MM-dd HH:mm:ss", lenient: bool = False) -> DataFrame:
+def parse_timestamps(df: DataFrame, cols: list[str], fmt: str = "yyyy-MM-dd HH:mm:ss[.SSSSSS]", lenient: bool = False) -> DataFrame:
     """Text to zone-less timestamps. Blank is null; malformed text fails unless ``lenient``."""
     out = df
     for c in cols:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medsafe.operators.ranking import running_totals
-from medsafe.session import broadcast_if_small
 
 EPS = 1e-15
 
@@ -78,7 +77,7 @@ def cumulative(scored: DataFrame, by: list[str] | None = None, label: str = "lab
     cum = running_totals(counts, [F.col("score").desc()], {"cum_pos": F.col("pos"), "cum_neg": F.col("neg")}, by)
     totals = counts.groupBy(*by).agg(F.sum("pos").alias("P"), F.sum("neg").alias("Q"))
     # ``totals`` has one row per group: broadcast once its size is checked.
-    return cum.join(broadcast_if_small(totals), by) if by else cum.crossJoin(F.broadcast(totals))
+    return cum.join(totals, by) if by else cum.crossJoin(F.broadcast(totals))
 
 
 def roc_curve(scored: DataFrame, by: list[str] | None = None, label: str = "label", score: str = "score") -> DataFrame:

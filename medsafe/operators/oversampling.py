@@ -67,7 +67,8 @@ def nearest_vectors(vectors: DataFrame, feats: list[str], k: int) -> DataFrame:
     pos = pos.join(bound, "vid", "left")
 
     # Step 3: exact candidates within the projection band.
-    radius = F.lit(math.sqrt(d)) * F.col("_r")
+    # The band is a little wider than the bound, so that rounding excludes no true neighbour.
+    radius = F.lit(math.sqrt(d)) * F.col("_r") * (1 + 1e-9) + 1e-9
     stats = pos.where(F.col("_r").isNotNull()).agg(F.percentile_approx(radius, 0.5, 1000).alias("h"),
                                                    F.min("_s").alias("lo"), F.max("_s").alias("hi")).first()
     h = float(stats["h"] or 0.0) or 1.0

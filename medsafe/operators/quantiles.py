@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medsafe.operators.ranking import running_totals
-from medsafe.session import broadcast_if_small
 
 
 def _lerp(a, b, t):
@@ -72,7 +71,7 @@ def grouped_quantiles(
         hit_any = h if hit_any is None else hit_any | h
     # ``targets`` has one row per group: broadcast once its size is checked.
     picked = (
-        cum.join(broadcast_if_small(targets), groups, "inner") if groups
+        cum.join(targets, groups, "inner") if groups
         else cum.crossJoin(F.broadcast(targets))  # a single row
     ).where(hit_any)
     aggs = []

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from medsafe.functions.hashing import uniform
 from medsafe.operators.ranking import row_positions
-from medsafe.session import broadcast_if_small
 
 
 def stratified_split(df: DataFrame, key: str, label: str, fractions: list[tuple[str, float]],
@@ -40,7 +39,7 @@ def stratified_split(df: DataFrame, key: str, label: str, fractions: list[tuple[
     for i in reversed(range(len(cum) - 1)):
         e = F.when(F.col("_pos") <= F.col(f"_b{i}"), F.lit(cum[i][0])).otherwise(e)
     # One row of bounds per class, broadcast once its size is checked.
-    out = ranked.join(broadcast_if_small(bounds), label, "left").withColumn(name, e)
+    out = ranked.join(bounds, label, "left").withColumn(name, e)
     return out.drop("_pos", *[f"_b{i}" for i in range(len(cum))])
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from medsafe.functions.text import normalize_key, normalize_term
+from medsafe.session import work_path
 from medsafe.sources import extracts
 from medsafe.sources.tables import load
 
@@ -299,10 +300,19 @@ def extract_file_discovery(spark: SparkSession, base: str) -> DataFrame:
     return extracts.discover_extract_files(load(spark, base, "ae_extract_lines"))
 
 
-def extract_ingest_audit(spark: SparkSession, base: str) -> DataFrame:
+def extract_ingest_audit(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    """Lines of each extract file by what happens to them; the skipped ones go to the table ``quarantine``."""
+    skipped_extract_lines(spark, base, quarantine)
     return extracts.ingest_audit(load(spark, base, "ae_extract_lines"))
 
 
+def skipped_extract_lines(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    """Store the lines that parsing skips, with file and line number, and return them."""
+    path = quarantine or work_path(spark, "skipped_extract_lines")
+    extracts.skipped_lines(load(spark, base, "ae_extract_lines")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def drug_extract_rows(spark: SparkSession, base: str) -> DataFrame:
     return _extracts(spark, base).drug()
 

@@ -1,24 +1,23 @@
 """Patient features: drug-signal exposure, latest panel labs, rule label and encodings.
 
 Prescriptions are matched to adverse-event signals on the normalised drug name
-through a per-name lookup (one row per distinct name, so it stays small next to
-the prescriptions and is broadcast after its size is checked); exposure is
+through a per-name lookup with one row per distinct name; exposure is
 aggregated per admission and then averaged per patient. Labs are reduced to
 the latest value per admission and panel label before pivoting to columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from medsafe.functions.hashing import uniform
 from medsafe.functions.risk import age_group, polypharmacy
-from medsafe.functions.text import normalize_key
+from medsafe.functions.text import normalize_key, strip_unicode
 from medsafe.operators.quantiles import column_medians, column_quantiles
 from medsafe.operators.ranking import row_positions
 from medsafe.plans import drug_safety, hospital
-from medsafe.session import broadcast_if_small, materialize, session_memo, work_path
+from medsafe.session import materialize, session_memo, work_path
 from medsafe.sources.tables import load
 
 HIGH_RISK_RATE = 0.1
@@ -44,12 +43,18 @@ def lab_column(label: str) -> str:
     return "lab_" + label.lower().replace(" ", "_")[:20]
 
 
+#: Columns of the panel labs that are among the key lab items.
+PANEL_COLUMNS = sorted(lab_column(x) for x in MODEL_LAB_PANEL if x in hospital.KEY_LABS.values())
+#: The first three panel columns by name are checked for extreme values.
+FLAGGED_LABS = PANEL_COLUMNS[:3]
+
+
 # ---------------------------------------------------------------- exposure
 
 
 def prescription_signals(rx: DataFrame, lookup: DataFrame, high_risk: float = HIGH_RISK_RATE) -> DataFrame:
     """Each prescription with its drug's signal; unmatched names get rates 0."""
-    lk = broadcast_if_small(materialize(lookup.select("name_key", "adr_rate", "severe_rate")))
+    lk = materialize(lookup.select("name_key", "adr_rate", "severe_rate"))
     out = rx.withColumn("drug_normalized", normalize_key("drug")).join(
         lk, F.col("drug_normalized") == F.col("name_key"), "left"
     )
@@ -185,7 +190,7 @@ def encode_sorted_rank(df: DataFrame, col: str, name: str, null_as: str = "nan")
     v = F.coalesce(F.col(col), F.lit(null_as))
     values = df.select(v.alias("_v")).distinct()
     ranks = row_positions(values, [F.col("_v").asc()], "_pos")
-    codes = broadcast_if_small(ranks.select("_v", (F.col("_pos") - 1).cast("int").alias(name)))
+    codes = ranks.select("_v", (F.col("_pos") - 1).cast("int").alias(name))
     return df.withColumn("_v", v).join(codes, "_v", "left").drop("_v")
 
 
@@ -209,7 +214,7 @@ class PatientTables:
 
     def lookup(self) -> DataFrame:
         return self._get("lookup", lambda: session_memo(
-            self.spark, f"signal-lookup:{self.base}",
+            self.spark, "signal-lookup", self.base,
             lambda: drug_safety.drug_signal_lookup(drug_safety.drug_safety(self.spark, self.base))))
 
     def signals(self) -> DataFrame:
@@ -227,6 +232,12 @@ class PatientTables:
     def panel(self) -> DataFrame:
         return self._get("panel", lambda: lab_panel_wide(self.latest()))
 
+    def full_patient_panel(self) -> DataFrame:
+        """As ``patient_panel``, with a column for every panel lab, whether it has values or not."""
+        p = self.panel()
+        missing = [F.lit(None).cast("double").alias(c) for c in PANEL_COLUMNS if c not in p.columns]
+        return mean_per_patient(p.select("*", *missing), PANEL_COLUMNS)
+
     def patient_panel(self) -> DataFrame:
         def build():
             p = self.panel()
@@ -234,12 +245,12 @@ class PatientTables:
         return self._get("patient_panel", build)
 
     def patients_with_labs(self) -> DataFrame:
-        return self.t("patients").select("subject_id").join(self.patient_panel(), "subject_id", "left")
+        return self.t("patients").select("subject_id").join(self.full_patient_panel(), "subject_id", "left")
 
     def lab_flags(self, approx: bool = False) -> DataFrame:
         def build():
             df = self.patients_with_labs()
-            first3 = lab_cols(df)[:3]
+            first3 = FLAGGED_LABS
             out = extreme_flags(df, first3, approx=approx)
             return out.select("subject_id", *[f"flag_{c}" for c in first3])
         return self._get(f"flags{approx}", build)
@@ -272,7 +283,7 @@ class PatientTables:
                 .join(self.patient_panel(), "subject_id", "left")
                 .join(label, "subject_id", "left")
             )
-        return self._get("merged", lambda: session_memo(self.spark, f"merged:{self.base}", build))
+        return self._get("merged", lambda: session_memo(self.spark, "merged", self.base, build))
 
 
 def feature_columns(merged: DataFrame, exclude: list[str] = NON_FEATURES) -> list[str]:
@@ -403,9 +414,49 @@ def load_or_build(spark: SparkSession, path: str, build) -> tuple[DataFrame, boo
 
 def feature_store_resume(spark: SparkSession, base: str, store: str | None = None) -> DataFrame:
     """Patient features from the store when present, otherwise built from raw tables and stored."""
-    from medsafe.session import checkpoint_root
+    from medsafe.session import checkpoint_root, input_fingerprint
     import hashlib
 
-    path = store or f"{checkpoint_root(spark)}/medsafe/feature-store/{hashlib.sha1(base.encode()).hexdigest()[:16]}"
+    release = hashlib.sha1(f"{base} {input_fingerprint(spark, base)}".encode()).hexdigest()[:16]
+    path = store or f"{checkpoint_root(spark)}/medsafe/feature-store/{release}"
     df, reused = load_or_build(spark, path, lambda: feature_matrix(PatientTables(spark, base).merged()))
     return df.withColumn("from_store", F.lit(reused))
+
+
+def patient_lab_means(spark: SparkSession, base: str) -> DataFrame:
+    """Mean of all results of each panel lab per patient, for results without an admission or a time."""
+    items = {i: lab_column(n) for i, n in hospital.KEY_LABS.items() if lab_column(n) in PANEL_COLUMNS}
+    labs = load(spark, base, "labevents").where(F.col("valuenum").isNotNull() & F.col("itemid").isin(list(items)))
+    return labs.groupBy("subject_id").agg(
+        *[F.avg(F.when(F.col("itemid") == i, F.col("valuenum"))).alias(c) for i, c in sorted(items.items(), key=lambda x: x[1])]
+    )
+
+
+def peak_concurrent_drugs(spark: SparkSession, base: str) -> DataFrame:
+    """Largest number of different drugs prescribed at one moment of each admission, and when it was first reached.
+
+    Overlapping prescriptions of one drug are joined into one stretch; then every start counts one
+    drug more and every end one less.
+    """
+    keys = ["subject_id", "hadm_id"]
+    rx = load(spark, base, "prescriptions")
+    active = rx.where(F.col("stoptime") > F.col("starttime")).select(
+        *keys, F.upper(strip_unicode("drug")).alias("drug"), "starttime", "stoptime"
+    ).where("drug is not null")
+    by_drug = Window.partitionBy(*keys, "drug").orderBy("starttime", "stoptime")
+    reached = F.max("stoptime").over(by_drug.rowsBetween(Window.unboundedPreceding, -1))
+    stretch = F.sum("opens").over(by_drug.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    joined = (
+        active.withColumn("opens", F.when(F.col("starttime") <= reached, 0).otherwise(1)).withColumn("stretch", stretch)
+        .groupBy(*keys, "drug", "stretch").agg(F.min("starttime").alias("starttime"), F.max("stoptime").alias("stoptime"))
+    )
+    steps = joined.select(*keys, F.explode(F.array(
+        F.struct(F.col("starttime").alias("at"), F.lit(1).alias("change")), F.struct(F.col("stoptime").alias("at"), F.lit(-1).alias("change"))
+    )).alias("s")).groupBy(*keys, "s.at").agg(F.sum("s.change").alias("change"))
+    running = F.sum("change").over(Window.partitionBy(*keys).orderBy("at"))
+    peaks = steps.withColumn("n", running).groupBy(*keys).agg(F.max(F.struct("n", F.negative(F.unix_micros(F.col("at").cast("timestamp"))).alias("first"), "at")).alias("p"))
+    found = rx.select(*keys).distinct().alias("r").join(
+        peaks.alias("p"), F.col("r.subject_id").eqNullSafe(F.col("p.subject_id")) & F.col("r.hadm_id").eqNullSafe(F.col("p.hadm_id")), "left"
+    ).select("r.*", F.coalesce(F.col("p.p.n"), F.lit(0)).cast("bigint").alias("peak_drugs"), F.col("p.p.at").alias("peak_start"))
+    return found.withColumns({
+        "polypharmacy_flag": polypharmacy("peak_drugs", 5), "major_polypharmacy_flag": polypharmacy("peak_drugs", 10)})

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from medsafe.functions.time import duration
 from medsafe.operators.quantiles import approx_quantiles, column_quantiles, grouped_quantiles
-from medsafe.session import broadcast_if_small, work_path
+from medsafe.session import work_path
 from medsafe.sources.tables import load
 
 # The 20 key chemistry and blood-count lab items and their fixed names.
@@ -71,7 +72,7 @@ def icu_totals(icu: DataFrame, key: str, count_name: str, los_name: str) -> Data
 def describe_codes(dx: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Diagnoses with the title of the exact (code, version) entry; null when none."""
     d = dictionary.select("icd_code", "icd_version", "long_title").dropDuplicates(["icd_code", "icd_version"])
-    return dx.join(broadcast_if_small(d), ["icd_code", "icd_version"], "left").select(
+    return dx.join(d, ["icd_code", "icd_version"], "left").select(
         *dx.columns, "long_title"
     )
 
@@ -79,7 +80,7 @@ def describe_codes(dx: DataFrame, dictionary: DataFrame) -> DataFrame:
 def describe_items(events: DataFrame, items: DataFrame, cols: list[str] = ["label", "fluid", "category"]) -> DataFrame:
     """Events with the dictionary fields of their item; null when the item is unknown."""
     d = items.select("itemid", *cols).dropDuplicates(["itemid"])
-    return events.join(broadcast_if_small(d), "itemid", "left").select(*events.columns, *cols)
+    return events.join(d, "itemid", "left").select(*events.columns, *cols)
 
 
 def key_lab_events(labs: DataFrame, items: DataFrame, codes: dict[int, str] = KEY_LABS) -> DataFrame:
@@ -190,35 +191,24 @@ def table_profile(name: str, df: DataFrame) -> DataFrame:
     )
 
 
-def table_profile_approx(name: str, df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """As ``table_profile`` with HyperLogLog++ distinct counts (about 1% error).
+def table_profile_approx(name: str, df: DataFrame, log_entries: int = 15) -> DataFrame:
+    """As ``table_profile`` with distinct counts from theta sketches, in one pass.
 
-    Estimates under ``exact_below`` (with a margin for the estimate's own
-    error) are replaced by an exact distinct count, which is cheap there
-    because the column has few values.
+    A sketch is exact up to 2^log_entries values and within about 1% beyond.
     """
-    cols = set(df.columns)
-    keys = [c for c in ["subject_id", "hadm_id", "stay_id"] if c in cols]
-    out_names = {"subject_id": "subjects", "hadm_id": "admissions", "stay_id": "stays"}
     null_l = F.lit(None).cast("bigint")
-    row = df.agg(
+
+    def distinct(key: str) -> Column:
+        return F.theta_sketch_estimate(F.theta_sketch_agg(key, log_entries)).cast("bigint") if key in df.columns else null_l
+
+    def version(n: int) -> Column:
+        return F.count_if(F.col("icd_version") == n) if "icd_version" in df.columns else null_l
+
+    return df.agg(
         F.count(F.lit(1)).alias("row_count"),
-        *[F.approx_count_distinct(k, rsd).alias(out_names[k]) for k in keys],
-        (F.count_if(F.col("icd_version") == 9) if "icd_version" in cols else null_l).alias("icd9_rows"),
-        (F.count_if(F.col("icd_version") == 10) if "icd_version" in cols else null_l).alias("icd10_rows"),
-    ).first()
-    values = {out_names[k]: row[out_names[k]] for k in keys}
-    margin = int(exact_below * (1 + 5 * rsd)) + 1
-    small = [k for k in keys if values[out_names[k]] < margin]
-    if small:
-        exact = df.agg(*[F.count_distinct(k).alias(out_names[k]) for k in small]).first()
-        for k in small:
-            values[out_names[k]] = exact[out_names[k]]
-    record = (name, row["row_count"], values.get("subjects"), values.get("admissions"), values.get("stays"),
-              row["icd9_rows"], row["icd10_rows"])
-    return df.sparkSession.createDataFrame(
-        [record], "table_name string, row_count bigint, subjects bigint, admissions bigint, stays bigint, "
-                  "icd9_rows bigint, icd10_rows bigint")
+        distinct("subject_id").alias("subjects"), distinct("hadm_id").alias("admissions"), distinct("stay_id").alias("stays"),
+        version(9).alias("icd9_rows"), version(10).alias("icd10_rows"),
+    ).select(F.lit(name).alias("table_name"), "*")
 
 
 def mean_events_per_key(name: str, df: DataFrame, key: str = "hadm_id") -> DataFrame:
@@ -370,7 +360,7 @@ def top_lab_items(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     counts = labs.groupBy("itemid").agg(F.count(F.lit(1)).alias("count"))
     items = _t(spark, base, "d_labitems").select("itemid", "label").where(F.col("label").isNotNull())
     return (
-        counts.join(broadcast_if_small(items), "itemid")
+        counts.join(items, "itemid")
         .orderBy(F.col("count").desc(), F.col("itemid").asc())
         .limit(k)
         .select("itemid", "label", "count")
@@ -459,7 +449,14 @@ def vital_sign_stats(vitals: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- typed ingest of text tables
 
-INGEST_TABLES = ["patients", "admissions", "icustays", "diagnoses_icd", "prescriptions", "labevents"]
+INGEST_TABLES = ["patients", "admissions", "icustays", "diagnoses_icd", "prescriptions", "labevents",
+                 "d_icd_diagnoses", "d_labitems"]
+
+
+def _typed(field: T.StructField) -> Column:
+    """A text column as its declared type: text as it stands, blank numbers and dates as null."""
+    c = F.col(field.name)
+    return c if isinstance(field.dataType, T.StringType) else F.when(F.trim(c) != "", c).cast(field.dataType).alias(field.name)
 
 
 def read_text_table(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -476,7 +473,7 @@ def read_text_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     ts_cols = [f.name for f in schema.fields if f.dataType.simpleString() == "timestamp_ntz"]
     typed = parse_timestamps(raw, ts_cols)
     return typed.select(*[
-        F.col(f.name) if f.name in ts_cols else F.when(F.trim(F.col(f.name)) != "", F.col(f.name)).cast(f.dataType).alias(f.name)
+        F.col(f.name) if f.name in ts_cols else _typed(f)
         for f in schema.fields
     ])
 
@@ -495,9 +492,16 @@ def ingest_hospital_tables(spark: SparkSession, folder: str, out_dir: str | None
     return profiles
 
 
-def value_distribution(df: DataFrame, col: str, name: str = "count") -> DataFrame:
-    """Rows per non-null value, most frequent first (ties by value)."""
-    return (
-        df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(name))
-        .orderBy(F.col(name).desc(), F.col(col).asc())
-    )
+# ---------------------------------------------------------------- reports on chart events
+
+
+def key_vital_signs_report(spark: SparkSession, base: str) -> DataFrame:
+    return extract_vitals(load(spark, base, "chartevents"))
+
+
+def vitals_per_stay_report(spark: SparkSession, base: str) -> DataFrame:
+    return vitals_per_stay(key_vital_signs_report(spark, base))
+
+
+def vital_sign_stats_report(spark: SparkSession, base: str) -> DataFrame:
+    return vital_sign_stats(key_vital_signs_report(spark, base))

@@ -31,7 +31,7 @@ from medsafe.operators import metrics as M
 from medsafe.operators.quantiles import column_medians
 from medsafe.operators.sampling import class_weights, column_modes, stratified_split
 from medsafe.plans import cases, features
-from medsafe.session import checkpoint_root, materialize
+from medsafe.session import checkpoint_root, input_fingerprint, materialize
 
 RISK_SPLITS = [("train", 0.70), ("validation", 0.15), ("test", 0.15)]
 SERIOUSNESS_SPLITS = [("train", 0.8), ("validation", 0.2)]
@@ -76,7 +76,8 @@ class Bundle:
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Bundle":
-        return Bundle(PipelineModel.load(f"{path}/model"), read_json(spark, f"{path}/meta"), path)
+        meta = read_json(spark, f"{path}/meta")  # written last, so a half-saved bundle counts as missing
+        return Bundle(PipelineModel.load(f"{path}/model"), meta, path)
 
 
 def _prepare(df: DataFrame, meta: dict) -> DataFrame:
@@ -194,7 +195,7 @@ class RiskModel:
         self._split: DataFrame | None = None
 
     def key(self) -> str:
-        text = json.dumps([self.base, self.params, self.weight, self.oversample], sort_keys=True)
+        text = json.dumps([self.base, input_fingerprint(self.spark, self.base), self.params, self.weight, self.oversample], sort_keys=True)
         return hashlib.sha1(text.encode()).hexdigest()[:16]
 
     def path(self) -> str:
@@ -222,7 +223,7 @@ class RiskModel:
         if self._bundle is None:
             try:
                 self._bundle = Bundle.load(self.spark, self.path())
-            except (AnalysisException, Exception):
+            except AnalysisException:  # not saved yet
                 b = fit_risk_model(self.split(), self.feature_names(), self.params, self.weight,
                                    self.train_rows_fitted() if self.oversample else None)
                 sc = self.scored_with(b, 0.5)
@@ -257,6 +258,26 @@ def feature_importance(bundle: Bundle, k: int | None = 20) -> list[tuple[int, st
 # ---------------------------------------------------------------- seriousness model
 
 
+def category_encoders() -> list:
+    """Stages that turn each category column into indicators; a value unseen in training gives all zeros.
+
+    The indexers give unseen values a number of their own, after all others, and the encoder drops the last.
+    """
+    idx = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep", stringOrderType="alphabetAsc")
+           for c in cases.CATEGORICAL]
+    ohe = OneHotEncoder(inputCols=[f"{c}__idx" for c in cases.CATEGORICAL],
+                        outputCols=[f"{c}__oh" for c in cases.CATEGORICAL], dropLast=True, handleInvalid="error")
+    return [*idx, ohe]
+
+
+def one_hot_categories(split: DataFrame) -> DataFrame:
+    """``split`` with mode-filled categories and their indicators, both fitted on its train rows."""
+    train = split.where(F.col("split") == "train")
+    meta = {"category_fill": column_modes(train, cases.CATEGORICAL)}
+    filled = _prepare(split, meta).fillna("__missing__", subset=cases.CATEGORICAL)
+    return Pipeline(stages=category_encoders()).fit(filled.where(F.col("split") == "train")).transform(filled)
+
+
 def fit_seriousness_model(train: DataFrame, params: dict = FOREST_PARAMS) -> Bundle:
     """Median/mode fills, one-hot categories and a class-balanced forest, all fitted on train."""
     num_fill = column_medians(train, cases.NUMERIC)
@@ -268,15 +289,11 @@ def fit_seriousness_model(train: DataFrame, params: dict = FOREST_PARAMS) -> Bun
     )
     # Categories still null after the mode fill (an all-null column) become their own value.
     rows = rows.fillna("__missing__", subset=cases.CATEGORICAL)
-    idx = [StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep", stringOrderType="alphabetAsc")
-           for c in cases.CATEGORICAL]
-    ohe = OneHotEncoder(inputCols=[f"{c}__idx" for c in cases.CATEGORICAL],
-                        outputCols=[f"{c}__oh" for c in cases.CATEGORICAL], dropLast=True, handleInvalid="keep")
     va = VectorAssembler(inputCols=[f"{c}__oh" for c in cases.CATEGORICAL] + cases.NUMERIC, outputCol="features",
                          handleInvalid="keep")
     rf = RandomForestClassifier(featuresCol="features", labelCol="_label", weightCol="_w", numTrees=params["trees"],
                                 maxDepth=params["depth"], seed=params["seed"], featureSubsetStrategy="sqrt")
-    pipeline = Pipeline(stages=[*idx, ohe, va, rf]).fit(materialize(rows))
+    pipeline = Pipeline(stages=[*category_encoders(), va, rf]).fit(materialize(rows))
     meta.update({
         "model_type": "random_forest",
         "feature_names": cases.CATEGORICAL + cases.NUMERIC,
@@ -301,7 +318,7 @@ class SeriousnessModel:
         self._split: DataFrame | None = None
 
     def path(self) -> str:
-        key = hashlib.sha1(json.dumps([self.base, self.params]).encode()).hexdigest()[:16]
+        key = hashlib.sha1(json.dumps([self.base, input_fingerprint(self.spark, self.base), self.params]).encode()).hexdigest()[:16]
         return f"{checkpoint_root(self.spark)}/medsafe/seriousness-models/{key}"
 
     def split(self) -> DataFrame:
@@ -314,7 +331,7 @@ class SeriousnessModel:
         if self._bundle is None:
             try:
                 self._bundle = Bundle.load(self.spark, self.path())
-            except Exception:
+            except AnalysisException:  # not saved yet
                 b = fit_seriousness_model(self.split().where(F.col("split") == "train"), self.params)
                 rep = self.validation_report(b)
                 b.meta["metrics"] = [r.asDict() for r in rep.collect()]

@@ -11,7 +11,11 @@ from medsafe.plans import explain
 from medsafe.plans.audit import fairness_audit
 from medsafe.plans.models import RISK_KEY, Bundle, RiskModel, SeriousnessModel, feature_importance, score, score_cases
 from medsafe.session import work_path
-from medsafe.sources.tables import load
+from medsafe.sources.tables import load, require_inputs
+
+
+TRAINING_INPUTS = ["patients", "admissions", "diagnoses_icd", "prescriptions", "labevents", "d_labitems", "icustays",
+                   "ae_extract_lines"]
 
 
 def risk_model_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -75,9 +79,7 @@ def balanced_training_run(spark: SparkSession, base: str, oversample: bool = Fal
     The train metrics use the train rows before oversampling; validation and
     test rows are never oversampled.
     """
-    for t in ["patients", "admissions", "diagnoses_icd", "prescriptions", "labevents", "d_labitems", "icustays",
-              "ae_extract_lines"]:
-        load(spark, base, t).schema  # fails fast when an input is missing
+    require_inputs(spark, base, TRAINING_INPUTS)
     rm = RiskModel(spark, base, weight=weight, oversample=oversample)
     rm.bundle()
     fitted = rm.train_rows_fitted().count()
@@ -131,11 +133,12 @@ def risk_scoring_job(spark: SparkSession, base: str, as_of: str = "2024-01-01 00
 
     rm = RiskModel(spark, base)
     b = rm.bundle()
-    scored = score(b, rm.split(), b.meta["threshold"], [RISK_KEY, "num_drugs"])
+    scored = score(b, rm.split(), b.meta["threshold"], [RISK_KEY])
+    drugs = rm.tables.exposure_mean().select(RISK_KEY, "num_drugs")  # the features hold filled-in counts
     arr = explain.attribution_arrays(spark, b, rm.split(), RISK_KEY)
     expl = explain.explain_rows(scored, arr, b.features, RISK_KEY, 10).select(RISK_KEY, "explanation")
     patients = load(spark, base, "patients")
-    rows = risk_report_rows(patients, scored.select(RISK_KEY, "score", "num_drugs"), as_of).join(expl, RISK_KEY, "left")
+    rows = risk_report_rows(patients, scored.select(RISK_KEY, "score").join(drugs, RISK_KEY, "left"), as_of).join(expl, RISK_KEY, "left")
     out = out_dir or work_path(spark, "risk_reports")
     export_risk_reports(rows.drop("explanation"), out, "csv", as_of)
     return rows
@@ -160,14 +163,9 @@ def case_one_hot_encoding(spark: SparkSession, base: str) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 
     from medsafe.plans.cases import CATEGORICAL
-    from medsafe.plans.models import _prepare
+    from medsafe.plans.models import one_hot_categories
 
-    sm = SeriousnessModel(spark, base)
-    b = sm.bundle()
-    prepared = _prepare(sm.split(), b.meta).fillna("__missing__", subset=CATEGORICAL)
-    enc = prepared
-    for stage in b.pipeline.stages[: len(CATEGORICAL) + 1]:
-        enc = stage.transform(enc)
+    enc = one_hot_categories(SeriousnessModel(spark, base).split())
     return enc.select("safety_report_id", "split", *[vector_to_array(f"{c}__oh").alias(f"{c}_onehot") for c in CATEGORICAL])
 
 
@@ -193,6 +191,7 @@ def end_to_end_training_run(spark: SparkSession, base: str) -> DataFrame:
 
     from medsafe.plans.features import patient_feature_job
 
+    require_inputs(spark, base, TRAINING_INPUTS)
     steps = []
 
     def step(name, fn, fatal):
@@ -203,7 +202,7 @@ def end_to_end_training_run(spark: SparkSession, base: str) -> DataFrame:
         except Exception as e:  # the run's contract: later steps only warn
             if fatal:
                 raise
-            steps.append((name, "warning", str(e)[:500], time.time() - t))
+            steps.append((name, "warning", str(e), time.time() - t))
 
     step("features", lambda: patient_feature_job(spark, base), True)
     step("train", lambda: risk_model_job(spark, base), True)

@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder and size-checked broadcasts."""
+"""Session helpers: the shared work folder and tables reused while their inputs stay the same."""
 
 from __future__ import annotations
 
@@ -8,10 +8,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Rows under which a side table is broadcast after its size is counted.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as named by ``spark.checkpoint.dir``.
 
@@ -52,26 +48,25 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` only after counting it; otherwise leave it to a shuffle join.
-
-    Counting is cheap for the side tables this is used on (dictionaries,
-    per-name lookups that are already checkpointed).
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+def input_fingerprint(spark: SparkSession, base: str) -> str:
+    """Changes whenever a Parquet file below ``base`` is added, removed or rewritten; reads no contents."""
+    files = (
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").option("recursiveFileLookup", True).load(base)
+        .select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h"))
+    )
+    row = files.agg(F.count(F.lit(1)), F.sum("h")).first()
+    return f"{row[0]}-{row[1]}"
 
 
 _MEMO: dict[tuple[str, str], DataFrame] = {}
 
 
-def session_memo(spark: SparkSession, key: str, build) -> DataFrame:
-    """Build a derived table once per Spark application and reuse it (checkpointed copy).
+def session_memo(spark: SparkSession, name: str, base: str, build) -> DataFrame:
+    """Build a table derived from the release ``base`` once per Spark application and reuse it.
 
-    For tables derived from an immutable input release (lookups, merged
-    feature sets) that several jobs of one session read.
+    A changed file in the release leads to a new table.
     """
-    k = (spark.sparkContext.applicationId, key)
+    k = (spark.sparkContext.applicationId, f"{name}:{base}:{input_fingerprint(spark, base)}")
     if k not in _MEMO:
         _MEMO[k] = materialize(build())
     return _MEMO[k]

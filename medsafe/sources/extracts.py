@@ -189,6 +189,7 @@ def skipped_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
         .join(headers, "file_name")
-        .where(F.size(F.split("line", SEPARATOR, -1)) > F.col("header_fields"))
-        .select("file_name", "line_no", "line", "header_fields")
+        .withColumn("line_fields", F.size(F.split("line", SEPARATOR, -1)))
+        .where(F.col("line_fields") > F.col("header_fields"))
+        .select("file_name", "line_no", "header_fields", "line_fields", "line")
     )

@@ -22,7 +22,7 @@ def write_tables(tables: dict[str, DataFrame], out_dir: str, fmt: str = "csv") -
                 if isinstance(f.dataType, (T.ArrayType, T.StructType, T.MapType)) else F.col(f.name)
                 for f in df.schema.fields
             ])
-            flat.write.mode("overwrite").option("header", True).csv(path)
+            flat.write.mode("overwrite").options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)
         elif fmt == "parquet":
             df.write.mode("overwrite").parquet(path)
         elif fmt == "json":

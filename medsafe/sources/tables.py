@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 L, I, S, D, TS, DT = (
     T.LongType(),
@@ -79,12 +80,22 @@ def load(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Headered CSV (plain or gzip) with a declared schema; no inference pass."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("mode", "PERMISSIVE")
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-        .csv(path)
-    )
+def check_inputs(spark: SparkSession, base: str, names: list[str]) -> DataFrame:
+    """(name, found) for each required table; an empty table counts as found."""
+    def found(name: str) -> bool:
+        try:
+            spark.read.parquet(table_path(base, name))
+        except AnalysisException as e:
+            if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return False
+        return True
+
+    return spark.createDataFrame([(n, found(n)) for n in names], "name string, found boolean")
+
+
+def require_inputs(spark: SparkSession, base: str, names: list[str]) -> None:
+    """Raise one error that names every missing table."""
+    missing = [r["name"] for r in check_inputs(spark, base, names).where("not found").collect()]
+    if missing:
+        raise FileNotFoundError(f"missing inputs below {base}: {', '.join(missing)}")

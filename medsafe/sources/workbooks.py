@@ -17,7 +17,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medsafe.session import broadcast_if_small
 
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -101,7 +100,7 @@ def read_case_workbooks(spark: SparkSession, folder: str, sheets: list[str] = SH
             for n in r["header"]:
                 if n is not None and n not in names:
                     names.append(n)
-        data = part.where(F.col("row_no") > 1).join(broadcast_if_small(heads), "file_name")
+        data = part.where(F.col("row_no") > 1).join(heads, "file_name")
         cols = []
         for n in names:
             v = F.get(F.col("cells"), F.array_position("header", F.lit(n)).cast("int") - 1)

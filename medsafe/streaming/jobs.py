@@ -72,11 +72,10 @@ def suspect_count_stream(spark: SparkSession, line_folder: str, out: str | None
                          pattern: str | None = None) -> DataFrame:
     """Count primary-suspect drug lines per cleaned drug as extract lines stream in.
 
-    Per micro-batch: newly seen headers are added to a header table; data lines
-    whose file header is known are parsed (over-long lines skipped), the rest
-    wait in a pending table for their header. Parsed suspect lines are stored
-    per batch id, so replaying a batch after a restart rewrites the same
-    partition instead of counting twice.
+    Data lines whose file header is known are parsed (over-long lines skipped), the rest
+    wait for their header. Headers, waiting lines and parsed suspect lines are each stored
+    per batch, and a batch only reads what the batches before it left. So a batch that is
+    replayed after a stop at any point writes the same folders again.
     """
     root_table, ckpt = stream_paths(spark, "suspect_counts", out)
     base = root_table.rsplit("/", 1)[0]
@@ -86,24 +85,14 @@ def suspect_count_stream(spark: SparkSession, line_folder: str, out: str | None
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.where(extracts.matches_keyword("drug"))
         new_headers = batch.where(F.col("line_no") == 1).select("file_name", "line_no", "line")
-        new_headers = materialize(new_headers)
-        if not new_headers.isEmpty():
-            new_headers.write.mode("append").parquet(headers_path)
-        heads = read_or_none(spark, headers_path)
-        pending = read_or_none(spark, pending_path)
-        data = batch.where(F.col("line_no") > 1)
-        if pending is not None:
-            data = data.unionByName(pending.select("file_name", "line_no", "line"))
-        data = materialize(data)
-        if heads is None:
-            ready, waiting = data.limit(0), data
-        else:
-            known = heads.select("file_name").distinct()
-            ready = data.join(known, "file_name", "left_semi")
-            waiting = data.join(known, "file_name", "left_anti")
-        waiting = materialize(waiting)
-        waiting.write.mode("overwrite").parquet(pending_path)
-        if heads is not None and not ready.isEmpty():
+        new_headers.write.mode("overwrite").parquet(f"{headers_path}/batch={batch_id}")
+        heads = materialize(spark.read.parquet(headers_path).where(F.col("batch") <= batch_id).drop("batch").distinct())
+        data = batch.where(F.col("line_no") > 1).select("file_name", "line_no", "line")
+        pending = read_or_none(spark, f"{pending_path}/after={batch_id - 1}")
+        data = materialize(data if pending is None else data.unionByName(pending))
+        ready = data.join(heads.select("file_name"), "file_name", "left_semi")
+        data.join(heads.select("file_name"), "file_name", "left_anti").write.mode("overwrite").parquet(f"{pending_path}/after={batch_id}")
+        if not ready.isEmpty():
             parsed = extracts.parse_extract(ready.unionByName(heads), "drug", ["primaryid", "drugname", "role_cod"])
             sus = drug_safety.primary_suspects(parsed).select(
                 normalize_term("drugname").alias("drugname"), "primaryid")

@@ -91,8 +91,9 @@ def test_risk_report_export_names_files(spark):
     assert got[1]["Risk_Category"] == "Moderate" and got[2]["Age"] == "N/A" and got[2]["Num_Drugs"] == 0.0
     out = tempfile.mkdtemp(prefix="reports-")
     scoring.export_risk_reports(rows, out + "/r", "csv", "2024-01-02 03:04:05")
-    names = sorted(d for d in os.listdir(out + "/r") if d.startswith("report="))
-    assert names == ["report=ADR_Report_1_20240102_030405.csv", "report=ADR_Report_2_20240102_030405.csv"]
+    names = sorted(os.listdir(out + "/r"))
+    assert names == ["ADR_Report_1_20240102_030405.csv", "ADR_Report_2_20240102_030405.csv"]
+    assert all(os.path.isfile(f"{out}/r/{n}") for n in names)
     back = spark.read.option("header", True).csv(out + "/r").where(F.col("subject_id") == "1").first()
     assert back["Risk_Category"] == "Moderate"
 
