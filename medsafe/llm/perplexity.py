@@ -158,15 +158,17 @@ def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", l
     while their perplexity lies within ``width`` times the middle half's breadth from the median of their
     language. A null text has no words; with a null language, the rows without one are the measure.
     """
-    measure = text_quality(language_models(docs, text, lang))
+    models = language_models(docs, text, lang)
+    measure = text_quality(models)
     name = F.coalesce(F.col(lang), F.lit(""))
     scored = materialize(docs.select(F.col(key).alias("doc_id"), name.alias("lang"), measure(text, lang).alias("q")).select("doc_id", "lang", "q.*"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = scored.withColumn("base_failed", failed)
     quarters = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000).alias("q")
+    # as many rows as there are models, which every task holds already
     bands = rows.where(~failed).groupBy("lang").agg(quarters)
     reach = F.lit(width) * F.greatest(F.col("q")[2] - F.col("q")[0], F.lit(0.01))
     inside = F.abs(F.col("log_perplexity") - F.col("q")[1]) <= reach
-    return rows.join(bands, "lang", "left").select(
+    return rows.join(F.broadcast(bands), "lang", "left").select(
         F.col("doc_id").alias(key), *COUNTS, "log_perplexity", "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept")
     )
