@@ -232,6 +232,13 @@ def toxicity_score(model: Model) -> Callable[[Column], Column]:
     return score
 
 
-def labelled_for_training(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Texts with their labels, without the held-out quarter."""
-    return docs.where(~W.held_out(F.col(key))).select(key, "text").join(labels.select(key, "toxic"), key)
+def labelled_for_training(docs: DataFrame, labels: DataFrame, key: str = "doc_id", rows: int = TRAINING_ROWS) -> DataFrame:
+    """About ``rows`` texts with their labels, outside the held-out quarter.
+
+    The labels are sampled before they meet the texts, so they are few enough to go to every task
+    and no text is shuffled.
+    """
+    known = labels.where(~W.held_out(F.col(key))).select(key, "toxic").dropna()
+    share = min(1.0, rows / max(1, known.count()))
+    sample = known.where(F.pmod(F.xxhash64(key), F.lit(1 << 20)) < (1 << 20) * share)
+    return docs.select(key, "text").join(F.broadcast(sample), key)
