@@ -1,113 +1,26 @@
-"""Quality rules: counts per text, and a character n-gram model with a perplexity band per language.
-
-Spark counts all runs of four characters of each language. Characters fold into 32 classes, so an
-n-gram is a 20-bit code, and the interpolated modified Kneser-Ney model of a language is one
-array sorted by code, of 4 MB whatever the corpus; each n-gram is read at its own place.
-"""
+"""Quality rules: counts per text, and the perplexity under a model of the words of each language."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from medsafe.llm import words as W
+from medsafe.llm.word_model import log_perplexities, text_id
 from medsafe.session import materialize
 
-ORDER, BITS = 4, 5
-CELLS = 1 << ORDER * BITS
 _SYMBOLS = "#*$%&|<>"
 _SPACES = " \t\n\v\f\r"
 
-
-def _character_classes() -> np.ndarray:
-    """Space 0, letters 1 to 26 (others than a to z fold onto them), digits 27, signs 28 to 31."""
-    table = np.zeros(1 << 16, np.uint8)
-    for code in range(1 << 16):
-        c = chr(code).lower()[0]
-        if "a" <= c <= "z":
-            table[code] = ord(c) - 96
-        elif c.isspace() or code < 32:
-            table[code] = 0
-        elif c.isdigit():
-            table[code] = 27
-        else:
-            table[code] = 1 + ord(c) % 26 if c.isalpha() else 28 + code % 4
-    return table
-
-
-_CLASSES = _character_classes()
-
-
-def _codes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """n-gram codes of all texts, one for each character, and where each text starts."""
-    starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    letters = np.frombuffer(("\n".join(texts) + "\n").encode("utf-32-le", "surrogatepass"), np.uint32)
-    c = _CLASSES[letters & 0xFFFF].astype(np.int32)
-    code = c.copy()
-    for k in range(1, ORDER):
-        code[k:] |= c[:-k] << BITS * k
-    return code, starts
-
-
-def _grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total: dict[str, np.ndarray] = {}
-    for rows in batches:
-        for lang, texts in rows.groupby("lang")["text"]:
-            texts = list(texts)
-            sums = total.setdefault(lang, np.zeros(CELLS, np.int64))
-            for a, b in W.buffered(texts):
-                sums += np.bincount(_codes(texts[a:b])[0], minlength=CELLS)
-    for lang, sums in total.items():
-        seen = np.flatnonzero(sums)
-        yield pd.DataFrame({"lang": np.full(len(seen), lang, object), "gram": seen.astype(np.int32), "n": sums[seen]})
-
-
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Natural log probability of the last character of every n-gram given those before it.
-
-    The highest order uses the counts, the lower ones the number of different characters seen
-    before; each order has discounts of its own for counts of one, two and more.
-    """
-    size = 1 << BITS
-    orders = [counts.reshape((size,) * ORDER).astype(float)]
-    while orders[-1].ndim > 1:
-        orders.append((orders[-1] > 0).sum(axis=0).astype(float))
-    p = np.full(size, 1 / size)
-    for c in reversed(orders):
-        n1, n2, n3, n4 = ((c == k).sum() for k in (1, 2, 3, 4))
-        y = n1 / (n1 + 2 * n2) if n1 + n2 else 0.5
-        cuts = [1 - 2 * y * n2 / n1 if n1 else 0.5, 2 - 3 * y * n3 / n2 if n2 else 1.0, 3 - 4 * y * n4 / n3 if n3 else 1.5]
-        cut = np.select([c == 0, c == 1, c == 2], [0, *np.clip(cuts[:2], 0.05, [1, 2])], np.clip(cuts[2], 0.05, 3))
-        total = c.sum(axis=-1, keepdims=True)
-        known = total > 0
-        share = np.divide(c - cut, total, out=np.zeros_like(c), where=known)
-        left = np.divide(cut.sum(axis=-1, keepdims=True), total, out=np.ones_like(total), where=known)
-        p = share + left * p
-    return np.log(p).astype(np.float32).reshape(-1)
-
-
-def language_models(docs: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, np.ndarray]:
-    """A model for each language of ``docs``, over all rows; rows without a language have one together, named ``''``."""
-    rows = docs.select(F.coalesce(F.col(lang), F.lit("")).alias("lang"), F.col(text).alias("text")).where("text is not null")
-    counted = rows.mapInPandas(_grams, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
-    models = {}
-    for name, own in counted.groupby("lang"):
-        counts = np.zeros(CELLS, np.int64)
-        counts[own["gram"]] = own["n"]
-        models[name] = kneser_ney(counts)
-    return models
-
-
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 RESULT = StructType()
 for _name in COUNTS:
     RESULT = RESULT.add(_name, "long")
-RESULT = RESULT.add("log_perplexity", "double")
 
 
 def _repeated(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -126,49 +39,32 @@ def _repeated(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.diff(words.offsets), np.bincount(owners[hit], minlength=len(texts))
 
 
-def text_quality(models: dict[str, np.ndarray]) -> Callable[[Column, Column], Column]:
-    """A column function of text and language: the counts of ``COUNTS`` and the mean log perplexity of a character."""
-
-    @F.pandas_udf(RESULT)
-    def measure(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, langs in batches:
-            texts, langs, out = [t or "" for t in texts], [x or "" for x in langs], []
-            for a, b in W.buffered(texts):
-                part = texts[a:b]
-                n_words, repeated = _repeated([t.encode("utf-8", "replace") for t in part])
-                codes, starts = _codes(part)
-                for i, t in enumerate(part):
-                    lines = [x for x in t.split("\n") if x.strip(" \t\r\v\f")]
-                    own = codes[starts[i] : starts[i + 1] - 1]
-                    model = models.get(langs[a + i])
-                    perplexity = -float(model[own].mean(dtype=float)) if model is not None and len(own) else None
-                    out.append((
-                        n_words[i], len(t) - sum(map(t.count, _SPACES)), sum(map(t.count, _SYMBOLS)),
-                        len(lines) - len(set(lines)), repeated[i], perplexity,
-                    ))
-            yield W.frame(out, RESULT.names)
-
-    return measure
+@F.pandas_udf(RESULT)
+def text_counts(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    """The counts of ``COUNTS``."""
+    for texts in batches:
+        texts, out = [t or "" for t in texts], []
+        for a, b in W.buffered(texts):
+            part = texts[a:b]
+            n_words, repeated = _repeated([t.encode("utf-8", "replace") for t in part])
+            for i, t in enumerate(part):
+                lines = [x for x in t.split("\n") if x.strip(" \t\r\v\f")]
+                out.append((
+                    n_words[i], len(t) - sum(map(t.count, _SPACES)), sum(map(t.count, _SYMBOLS)), len(lines) - len(set(lines)), repeated[i],
+                ))
+        yield W.frame(out, RESULT.names)
 
 
-def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", width: float = 8.0) -> DataFrame:
+def quality_verdicts(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """(key, counts, log_perplexity, base_failed, kept) for each row.
 
-    Texts under 50 words, or with more than half of their words in repeated windows, fail. Others are kept
-    while their perplexity lies within ``width`` times the middle half's breadth from the median of their
-    language. A null text has no words; with a null language, the rows without one are the measure.
+    Texts under 50 words, with more than half of their words in repeated windows, or of nothing but marks fail
+    or are dropped. A null text has no words; rows without a language count as one language.
     """
-    models = language_models(docs, text, lang)
-    measure = text_quality(models)
     name = F.coalesce(F.col(lang), F.lit(""))
-    scored = materialize(docs.select(F.col(key).alias("doc_id"), name.alias("lang"), measure(text, lang).alias("q")).select("doc_id", "lang", "q.*"))
+    counted = docs.select(F.col(key).alias("doc_id"), name.alias("lang"), text_id(text, lang).alias("text_id"), text_counts(text).alias("q"))
+    scored = materialize(counted.select("doc_id", "lang", "text_id", "q.*").join(log_perplexities(docs, text, lang), "text_id", "left"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = scored.withColumn("base_failed", failed)
-    quarters = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000).alias("q")
-    # as many rows as there are models, which every task holds already
-    bands = rows.where(~failed).groupBy("lang").agg(quarters)
-    reach = F.lit(width) * F.greatest(F.col("q")[2] - F.col("q")[0], F.lit(0.01))
-    inside = F.abs(F.col("log_perplexity") - F.col("q")[1]) <= reach
-    return rows.join(F.broadcast(bands), "lang", "left").select(
-        F.col("doc_id").alias(key), *COUNTS, "log_perplexity", "base_failed", (~F.col("base_failed") & F.coalesce(inside, F.lit(True))).alias("kept")
-    )
+    inside = F.col("log_perplexity").isNotNull()
+    return rows.select(F.col("doc_id").alias(key), *COUNTS, "log_perplexity", "base_failed", (~failed & F.coalesce(inside, F.lit(False))).alias("kept"))
