@@ -77,8 +77,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Counts, perplexity and verdict of every document."""
-    return perplexity.quality_verdicts(_table(spark, folder, "documents"))
+    """Counts, perplexity and verdict of every document, by bands set from the labels outside the held-out quarter."""
+    return perplexity.quality_verdicts(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:
