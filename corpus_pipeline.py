@@ -22,8 +22,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
-    return similarity.without_copies(docs)
+    """One document of each group of near copies: four fifths of their runs of five words are the same."""
+    return similarity.without_copies(docs, length=5, percent=80)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -108,14 +108,25 @@ def buffered(texts: Sequence[bytes | None]) -> Iterator[tuple[int, int]]:
 _STEPS = [np.uint64(x) for x in (0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB)]
 
 
-def three_word_windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each run of three words inside one text, and the index of its first word."""
+def combined(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """One hash for the hashes at each place of ``parts``, in their order."""
+    steps = [_STEPS[i] if i < 3 else _STEPS[i % 3] * np.uint64(2 * i + 1) for i in range(len(parts))]
+    return mixed(sum((h * k for h, k in zip(parts[1:], steps[1:], strict=True)), parts[0] * steps[0]))
+
+
+def word_windows(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each run of ``length`` words inside one text, and the index of its first word."""
     h, owner = words.hashes, words.owners()
-    if len(h) < 3:
+    n = len(h) - length + 1
+    if n < 1:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    windows = mixed(h[:-2] * _STEPS[0] + h[1:-1] * _STEPS[1] + h[2:] * _STEPS[2])
-    first = np.flatnonzero(owner[:-2] == owner[2:])
-    return windows[first], first
+    first = np.flatnonzero(owner[:n] == owner[length - 1 :])
+    return combined([h[k : k + n] for k in range(length)])[first], first
+
+
+def three_word_windows(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each run of three words inside one text, and the index of its first word."""
+    return word_windows(words, 3)
 
 
 def fresh_name(df: DataFrame, stem: str) -> str:
