@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from medsafe.llm import words as W
 
-#: Texts used for learning, about.
+#: Texts of each language used for learning, about.
 TRAINING_ROWS = 3_000
 SWITCH_PRICE = 12.0
 _TABLE = 1 << 16
@@ -79,11 +79,12 @@ class Model(NamedTuple):
 
 
 def learn(docs: DataFrame, text: str = "text", lang: str = "lang", rows: int = TRAINING_ROWS) -> Model:
-    """Trigram scores and scripts of each language, from about ``rows`` texts with a known language."""
+    """Trigram scores and scripts of each language, from about ``rows`` different texts of each, or all if it has fewer."""
     known = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    n = known.count()
-    share = min(1.0, rows / n) if n else 0.0
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).toPandas()
+    # one row for each language
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n"))
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 40)).cast("double") * F.col("n") < F.lit(float(rows)) * (1 << 40)
+    sample = known.join(F.broadcast(sizes), "lang").where(drawn).select("text", "lang").distinct().toPandas()
     languages = sorted(sample["lang"].unique())
     counts = np.full((_TABLE, len(languages)), 0.1)
     uses = np.zeros((len(_SCRIPTS), len(languages)))
