@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from medsafe.llm import chat, decontamination, extraction, language, mixing, perplexity, pii, secrets, similarity, toxicity
+from medsafe.llm import chat, decontamination, digests, extraction, language, mixing, perplexity, pii, prefix_trie, secrets, similarity, toxicity
 from medsafe.llm.spans import checksum
 from medsafe.llm.words import frame, held_out
 
@@ -120,3 +120,13 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         _read_back("formatted", "mask").alias("r"), F.length("formatted").cast("long").alias("formatted_chars"),
     )
     return read.select("conv_id", "r.*", "formatted_chars")
+
+
+def prefix_savings(conversations: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Each distinct beginning of the conversations, what a prefix cache saves below it, and a checksum of those that end there."""
+    trie = prefix_trie.conversation_trie(conversations, ids)
+    ends = digests.id_list_checksums(trie.ends, "node", "conv_id")
+    return trie.nodes.join(ends, "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
