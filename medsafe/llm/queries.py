@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 import pandas as pd
@@ -9,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from medsafe.llm import chat, decontamination, digests, extraction, language, mixing, perplexity, pii, prefix_trie, secrets, similarity, toxicity
+from medsafe.llm import alignment, chat, decontamination, digests, extraction, language, mixing, perplexity, pii, prefix_trie, secrets, similarity, toxicity
 from medsafe.llm.spans import checksum
+from medsafe.llm.storage import stored
 from medsafe.llm.words import frame, held_out
 
 TOXIC = 0.3
@@ -130,3 +132,39 @@ def prefix_savings(conversations: DataFrame, ids: DataFrame | None = None) -> Da
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"),
         F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
     )
+
+
+def token_alignment(spark: SparkSession, folder: str, byte_tokenizer: str | None = None, piece_tokenizer: str | None = None) -> DataFrame:
+    """How two tokenizers cut each document: their tokens, where these end together, and how usual the linked pairs are.
+
+    The tokenizer files are those of ``TOKENIZER_DIR`` unless paths are given.
+    """
+    files = alignment.read_vocabularies(byte_tokenizer or tokenizer_file("byte_bpe_50k.json"), piece_tokenizer or tokenizer_file("piece_bpe_32k.model"))
+    return alignment_counts(_table(spark, folder, "documents"), files)
+
+
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def alignment_counts(docs: DataFrame, vocabularies: alignment.Vocabularies, chunk: int = alignment.CHUNK) -> DataFrame:
+    """Counts and a checksum of the aligned tokens of every document."""
+    whole = F.col("text_id").isNull()
+    runs = alignment.aligned_runs(docs.select("doc_id", "text"), vocabularies, chunk)
+    runs = stored(runs.select(
+        "doc_id", "text_id", "place", "valid", "n_a", "n_b", "n_groups", "a", "b",
+        F.when(~whole, F.col("groups")).alias("groups"), F.when(whole & (F.col("n_a") > 0), F.sha2("groups", 256)).alias("sha256"),
+    ), "aligned_runs")
+    broken = runs.where(~F.col("valid") & ~whole).select("text_id").distinct()
+    long = runs.where(~whole).join(broken, "text_id", "left_anti")
+    used = runs.where(whole).unionByName(long)
+    counted = alignment.with_link_counts(used.drop("groups"), alignment.link_counts(used))
+    sums = ["n_a", "n_b", "n_groups", "n_best", "count_sum"]
+    digests_of_long = digests.joined_checksums(long.where("groups != ''"), "text_id", "place", "groups", ";")
+    of_long = counted.where(~whole).groupBy("text_id").agg(*(F.sum(c).alias(c) for c in sums)).join(digests_of_long, "text_id", "left")
+    every_long = runs.where(~whole).select("doc_id", "text_id").distinct().join(of_long, "text_id", "left").drop("text_id")
+    found = counted.where(whole).select("doc_id", *sums, "sha256").unionByName(every_long)
+    return found.select(
+        "doc_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in sums[:3]), F.coalesce("n_groups", F.lit(0)).alias("n_links"),
+        *(F.coalesce(c, F.lit(0)).alias(c) for c in sums[3:]), F.coalesce("sha256", F.lit("")).alias("groups_sha256"),
+    )
