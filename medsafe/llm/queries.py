@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from medsafe.llm import alignment, chat, decontamination, digests, extraction, language, mixing, perplexity, pii, prefix_trie, secrets, similarity, toxicity
+from medsafe.llm import alignment, chat, decontamination, digests, extraction, language, mixing, perplexity, pii, prefix_trie, secrets, similarity, token_counts, toxicity
 from medsafe.llm.spans import checksum
 from medsafe.llm.storage import stored
 from medsafe.llm.words import frame, held_out
 
 TOXIC = 0.3
+#: Tokens that fit a training example.
+CONTEXT = 2048
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -168,3 +170,12 @@ def alignment_counts(docs: DataFrame, vocabularies: alignment.Vocabularies, chun
         "doc_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in sums[:3]), F.coalesce("n_groups", F.lit(0)).alias("n_links"),
         *(F.coalesce(c, F.lit(0)).alias(c) for c in sums[3:]), F.coalesce("sha256", F.lit("")).alias("groups_sha256"),
     )
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds the context; the tokenizer file is that of ``TOKENIZER_DIR`` unless a path is given."""
+    count = token_counts.token_counter(token_counts.counting_table(tokenizer or tokenizer_file("word_bpe_49k.json")))
+    counted = _table(spark, folder, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), count("text").alias("n_tokens")
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT)
