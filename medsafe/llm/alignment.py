@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import functools
 import itertools
-import os
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
 from typing import NamedTuple
@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,26 +29,24 @@ FAN_IN = 16
 REMEMBERED = 300_000
 #: Neither tokenizer joins what stands before and after such a space.
 _CUT = regex.compile(r"(?<=\S) ")
+_ODD = regex.compile(r"\s |^ ")
 _RUN = "valid boolean, n_a long, n_b long, n_groups long, a array<int>, b array<int>, groups string"
 
 
+#: How byte-level vocabularies split texts before they merge bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 class Vocabularies(NamedTuple):
-    """Contents of a byte-level BPE file for the ``tokenizers`` library and of a ``sentencepiece`` model."""
+    """Contents of a rank file for ``tiktoken`` (a byte-level BPE) and of a ``sentencepiece`` model."""
 
-    a: str
+    a: bytes
     b: bytes
 
 
 def read_vocabularies(a: str, b: str) -> Vocabularies:
     """Read both tokenizer files on the driver; tasks receive their contents."""
-    return Vocabularies(Path(a).read_text(encoding="utf-8"), Path(b).read_bytes())
-
-
-def _byte_letters() -> dict[str, int]:
-    """The letter that byte-level vocabularies write for each byte: itself if it can be seen, else the next free one from 256 on."""
-    seen = {b for b in range(256) if 33 <= b <= 126 or (161 <= b and b != 173)}
-    hidden = [b for b in range(256) if b not in seen]
-    return {chr(b): b for b in seen} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    return Vocabularies(Path(a).read_bytes(), Path(b).read_bytes())
 
 
 class Aligned(NamedTuple):
@@ -72,18 +71,15 @@ class Aligner:
     """Encodes words (each with a space before it) by both tokenizers and remembers how their tokens align."""
 
     def __init__(self, vocabularies: Vocabularies) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         import sentencepiece
-        import tokenizers
+        import tiktoken
 
-        self.a = tokenizers.Tokenizer.from_str(vocabularies.a)
-        self.a.encode_special_tokens = True
+        ranks = {base64.b64decode(token): int(i) for token, i in map(bytes.split, vocabularies.a.splitlines())}
+        self.a = tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.b = sentencepiece.SentencePieceProcessor(model_proto=vocabularies.b)
-        letters = _byte_letters()
-        vocabulary = self.a.get_vocab(with_added_tokens=False)
-        self._bytes_a = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self._bytes_a[i] = bytes(letters[c] for c in token)
+        self._bytes_a = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self._bytes_a[i] = token
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
         self._bytes_b = [
             bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else b"" if self.b.is_control(i) or self.b.is_unknown(i) else p.replace("▁", " ").encode()
@@ -111,9 +107,12 @@ class Aligner:
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words and remember them; those that a tokenizer doesn't give back byte for byte count as invalid."""
-        tokens_a = [e.ids for e in self.a.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)]
+        spaced = [f" {w}" for w in words]
+        tokens_a = list(map(self.a.encode_ordinary, spaced))
         tokens_b = [ids or [self._space] for ids in self.b.encode(words, num_threads=1)]
-        valid = self._given_back(words, tokens_a, tokens_b)
+        valid = np.ones(len(words), bool)
+        for table, tokens in ((self._bytes_a, tokens_a), (self._bytes_b, tokens_b)):
+            valid &= [b"".join([table[i] for i in ids]) == w.encode() for ids, w in zip(tokens, spaced, strict=True)]
         if not valid.all():
             tokens_a, tokens_b = ([t if ok else [] for t, ok in zip(tokens, valid, strict=True)] for tokens in (tokens_a, tokens_b))
         made = self.align(tokens_a, tokens_b)
@@ -122,14 +121,6 @@ class Aligner:
         self._valid = np.concatenate([self._valid, valid])
         self._uses = np.concatenate([self._uses, np.zeros(len(words), np.int64)])
 
-    def _given_back(self, words: list[str], *tokens: list[list[int]]) -> np.ndarray:
-        """Whether the tokens of each word, by both tokenizers, are its bytes after a space."""
-        wanted = [f" {w}".encode() for w in words]
-        valid = np.ones(len(words), bool)
-        for table, found in zip((self._bytes_a, self._bytes_b), tokens, strict=True):
-            valid &= [b"".join([table[i] for i in ids]) == w for ids, w in zip(found, wanted, strict=True)]
-        return valid
-
     def align(self, tokens_a: Sequence[Sequence[int]], tokens_b: Sequence[Sequence[int]]) -> Aligned:
         """Cut both token lists of each word wherever tokens of both end at the same byte."""
         counts_a, counts_b = (np.fromiter(map(len, tokens), np.int64, len(tokens)) for tokens in (tokens_a, tokens_b))
@@ -156,7 +147,7 @@ class Aligner:
             self._forget()
             new = set(words).difference(self._known)
         if new:
-            self._learn(sorted(new))
+            self._learn(list(new))
         at = np.fromiter(map(self._known.__getitem__, words), np.int64, len(words))
         bounds = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
         sums = [np.concatenate([[0], np.cumsum(x[at])])[bounds] for x in (self._words.n_a, self._words.n_b, self._words.n_groups, ~self._valid)]
@@ -181,7 +172,7 @@ def _aligner(vocabularies: Vocabularies) -> Aligner:
 
 def words_of(text: str) -> list[str]:
     """The text cut at spaces that tokens of neither tokenizer cross."""
-    return _CUT.split(text)
+    return _CUT.split(text) if _ODD.search(text) else text.split(" ")
 
 
 def composed(left: list[str], right: list[str]) -> tuple[list[str], list[str]]:
@@ -262,10 +253,10 @@ def _encode(vocabularies) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
         aligner = _aligner(vocabularies.value)
         for batch in batches:
             first = size = 0
-            lengths = [len(t) if t else 0 for t in batch["run"].to_pylist()]
+            lengths = pc.fill_null(pc.utf8_length(batch["run"]), 0).to_pylist()
             for i, n in enumerate(lengths):
                 size += n
-                if size >= 32 * CHUNK or i == len(lengths) - 1:
+                if size >= 16 * CHUNK or i == len(lengths) - 1:
                     yield _encoded(aligner, batch.slice(first, i + 1 - first))
                     first, size = i + 1, 0
 

@@ -141,7 +141,7 @@ def token_alignment(spark: SparkSession, folder: str, byte_tokenizer: str | None
 
     The tokenizer files are those of ``TOKENIZER_DIR`` unless paths are given.
     """
-    files = alignment.read_vocabularies(byte_tokenizer or tokenizer_file("byte_bpe_50k.json"), piece_tokenizer or tokenizer_file("piece_bpe_32k.model"))
+    files = alignment.read_vocabularies(byte_tokenizer or tokenizer_file("byte_bpe_50k.tiktoken"), piece_tokenizer or tokenizer_file("piece_bpe_32k.model"))
     return alignment_counts(_table(spark, folder, "documents"), files)
 
 

@@ -19,11 +19,11 @@ from medsafe.llm.queries import alignment_counts
 @pytest.fixture(scope="module")
 def files():
     folder = Path(os.environ["TOKENIZER_DIR"])
-    return alignment.read_vocabularies(folder / "byte_bpe_50k.json", folder / "piece_bpe_32k.model")
+    return alignment.read_vocabularies(folder / "byte_bpe_50k.tiktoken", folder / "piece_bpe_32k.model")
 
 
 def _expected(texts: dict[int, str | None], files) -> Counter:
-    a = tokenizers.Tokenizer.from_str(files.a)
+    a = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     a.encode_special_tokens = True
     b = sentencepiece.SentencePieceProcessor(model_proto=files.b)
     made = alignment.Aligner(files)
