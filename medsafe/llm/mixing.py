@@ -83,35 +83,35 @@ def mixed_sources(
     of its own. If a name is taken, the new column gets an underscore.
     """
     tokens, block, place, turn = (fresh_name(docs, c) for c in ("tokens", "block", "place", "pass"))
-    s, key = fresh_name(docs, "mix_source"), fresh_name(docs, "order_key")
+    s, key, passes, blocks = (fresh_name(docs, c) for c in ("mix_source", "order_key", "passes", "blocks"))
     rows = docs.withColumn(tokens, F.coalesce(F.regexp_count(F.col(text), F.lit(r"\S+")), F.lit(0)).cast("long"))
     sums = materialize(rows.groupBy(F.col(source).alias(s)).agg(F.sum(tokens).alias("total")).where("total > 0"))
     every, n = sums.agg(F.sum("total"), F.count("*")).first()
     if not n:
-        return docs.withColumns({turn: F.lit(0), block: F.lit(0), place: F.lit(0)})
+        return docs.withColumns({c: F.lit(0).cast("long") for c in (turn, block)} | {place: F.lit(0)})
     shares = sums.withColumn("share", F.col("total") / F.lit(every))
     found = solve_exponent(shares, budget_share, target_entropy, most_repeats)
     power = F.pow("share", F.lit(found.exponent))
     whole = shares.agg(F.sum(power)).first()[0]
     quotas = shares.select(
         s,
-        (power / F.lit(whole) * F.lit(budget_share) / F.col("share")).alias("passes"),
-        F.ceil(F.col("total") / BLOCK_TOKENS).alias("blocks"),
+        (power / F.lit(whole) * F.lit(budget_share) / F.col("share")).alias(passes),
+        F.ceil(F.col("total") / BLOCK_TOKENS).alias(blocks),
     )
     quotas = F.broadcast(quotas) if n <= BROADCAST_SOURCES else quotas
     identity = F.xxhash64(*[F.col(f"`{c}`") for c, kind in docs.dtypes if "map" not in kind], F.lit(seed))
     joined = (
         rows.join(quotas, F.col(f"`{source}`").eqNullSafe(F.col(s)), "left")
         .withColumn(key, identity)
-        .withColumn(block, F.pmod(F.col(key), F.coalesce("blocks", F.lit(1))))
+        .withColumn(block, F.pmod(F.col(key), F.coalesce(blocks, F.lit(1))))
     )
     order = Window.partitionBy(source, block).orderBy(F.xxhash64(key, F.lit(seed + 1)), key)
     before = F.coalesce(F.sum(tokens).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     everything = F.sum(tokens).over(Window.partitionBy(source, block))
-    full = F.floor(F.coalesce("passes", F.lit(1.0)))
+    full = F.floor(F.coalesce(passes, F.lit(1.0)))
     # the last, cut pass takes rows while half of the next one still fits its budget
-    extra = before + F.col(tokens) / 2 <= (F.coalesce("passes", F.lit(1.0)) - full) * everything
-    cut = (F.coalesce("passes", F.lit(1.0)) > full) & extra
+    extra = before + F.col(tokens) / 2 <= (F.coalesce(passes, F.lit(1.0)) - full) * everything
+    cut = (F.coalesce(passes, F.lit(1.0)) > full) & extra
     drawn = joined.withColumns({place: F.row_number().over(order), turn: full + F.when(cut, 1).otherwise(0)}).where(F.col(turn) > 0)
     copies = drawn.withColumn(turn, F.explode(F.sequence(F.lit(0).cast("long"), F.col(turn) - 1)))
     return copies.select(*[F.col(f"`{c}`") for c in docs.columns], turn, block, place)

@@ -23,7 +23,7 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 
 from medsafe.llm import words as W
 from medsafe.llm.graph import connected_components
-from medsafe.session import materialize
+from medsafe.llm.storage import stored
 
 TOGETHER = 3
 #: Chances to miss a pair at the threshold: among the candidates, and by the filter after them.
@@ -182,7 +182,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     by = measure(length, percent)
     rows = docs.select(F.col(key).alias("doc_id"), F.col(text).cast("binary").alias("text"))
-    sketch = materialize(rows.select("doc_id", _sketched(by)("text").alias("s")).select("doc_id", "s.*"))
+    sketch = stored(rows.select("doc_id", _sketched(by)("text").alias("s")).select("doc_id", "s.*"), "word_run_sketches")
     sets = sketch.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("prefixes").alias("prefixes")
     )
@@ -204,7 +204,7 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
         .withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
     )
     links = packed.groupBy("component", "low", "high").applyInPandas(lambda rows: _links_of_block(rows, by), "u binary, v binary")
-    groups = connected_components(links).withColumnRenamed("node", "set_id")
+    groups = connected_components(stored(links, "similar_texts")).withColumnRenamed("node", "set_id")
     whole = sets.select("set_id", F.col("doc_id").alias("least")).join(groups, "set_id", "left")
     named = whole.where("component is not null").groupBy("component").agg(F.min("least").alias("named"))
     final = whole.join(named, "component", "left").select("set_id", F.coalesce("named", "least").alias("component_id"))
@@ -220,7 +220,7 @@ def without_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     rows without words or without a key are no copies of others.
     """
     groups = similar_documents(docs, key, text, length, percent)
-    kept = groups.where(F.col(key) == F.col("component_id")).select(F.col(key).alias("kept_key")).distinct()
-    own = W.fresh_name(docs, "text_hash")
-    rows = docs.join(kept, docs[key] == F.col("kept_key"), "left_semi").withColumn(own, F.xxhash64(text))
+    own, kept_key = (W.fresh_name(docs, c) for c in ("text_hash", "kept_key"))
+    kept = groups.where(F.col(key) == F.col("component_id")).select(F.col(key).alias(kept_key)).distinct()
+    rows = docs.join(kept, docs[key] == F.col(kept_key), "left_semi").withColumn(own, F.xxhash64(text))
     return rows.dropDuplicates([key, own]).drop(own).unionByName(docs.where(F.col(key).isNull()))

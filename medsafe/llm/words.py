@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-#: Bytes joined at once, unless a single text is longer.
-BUFFER_BYTES = 1 << 21
+#: Bytes joined at once, unless a single text is longer, and bytes hashed at once in any case.
+BUFFER_BYTES = 1 << 18
 
 
 def byte_classes(separators: Sequence[int], lower: bool) -> np.ndarray:
@@ -27,6 +27,7 @@ def byte_classes(separators: Sequence[int], lower: bool) -> np.ndarray:
     a separator, since it joins the texts of a batch.
     """
     table = np.arange(256, dtype=np.uint8)
+    table[0] = 255  # a letter like others unless named; no text in UTF-8 has this byte
     if lower:
         table[65:91] += 32
     table[list(separators)] = 0
@@ -34,7 +35,7 @@ def byte_classes(separators: Sequence[int], lower: bool) -> np.ndarray:
 
 
 #: Words are runs of anything but white space.
-SPACES = (0, 32, *range(9, 14))
+SPACES = (32, *range(9, 14))
 #: Words are runs of digits, letters and characters beyond ASCII.
 NON_ALPHANUMERIC = (*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80))
 
@@ -57,16 +58,29 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.offsets) - 1, dtype=np.int32), np.diff(self.offsets))
 
 
-_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+_POWERS, _INVERSES = (
+    np.cumprod(np.r_[np.uint64(1), np.full(BUFFER_BYTES, base, np.uint64)], dtype=np.uint64) for base in (_BASE, _INVERSE)
+)
 
 
-def _power_tables(n: int) -> list[np.ndarray]:
-    if len(_powers[0]) < n:
-        for i, base in enumerate((_BASE, _INVERSE)):
-            steps = np.full(max(n, BUFFER_BYTES + 1), base, np.uint64)
-            steps[0] = 1
-            _powers[i] = np.cumprod(steps, dtype=np.uint64)
-    return _powers
+def _sums_before(letters: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The polynomial over all letters before each of the sorted ``places``, computed a stretch at a time."""
+    out, before, scale = np.zeros(len(places), np.uint64), np.zeros(1, np.uint64), _POWERS[:1]
+    for start in range(0, len(letters), BUFFER_BYTES):
+        sums = letters[start : start + BUFFER_BYTES].astype(np.uint64)
+        sums *= _POWERS[: len(sums)]
+        np.cumsum(sums, out=sums)
+        here = slice(*np.searchsorted(places, [start + 1, start + len(sums) + 1]))
+        out[here] = before + scale * sums[places[here] - start - 1]
+        before, scale = before + scale * sums[-1:], scale * _POWERS[-1:]
+    return out
+
+
+def _inverse_powers(places: np.ndarray) -> np.ndarray:
+    """The factor that makes a word's hash independent of its place."""
+    whole = places // BUFFER_BYTES
+    steps = np.cumprod(np.r_[_INVERSES[:1], np.repeat(_INVERSES[-1:], whole[-1] if len(whole) else 0)], dtype=np.uint64)
+    return _INVERSES[places % BUFFER_BYTES] * steps[whole]
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -84,12 +98,7 @@ def hashed_words(texts: Sequence[bytes | None], classes: np.ndarray) -> Words:
     letters = classes[np.frombuffer(buffer, np.uint8)]
     edges = np.flatnonzero(np.diff(letters != 0, prepend=False))
     starts, ends = edges[::2], edges[1::2]
-    powers, inverses = _power_tables(len(letters))
-    sums = letters.astype(np.uint64)
-    sums *= powers[: len(sums)]
-    np.cumsum(sums, out=sums)
-    before = np.where(starts > 0, sums[starts - 1], 0).astype(np.uint64)
-    hashes = mixed((sums[ends - 1] - before) * inverses[starts])
+    hashes = mixed((_sums_before(letters, ends) - _sums_before(letters, starts)) * _inverse_powers(starts))
     return Words(hashes, np.searchsorted(starts, begins), starts, ends, begins, buffer)
 
 
