@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from medsafe.llm import decontamination, mixing, secrets, similarity, toxicity
 from medsafe.llm.queries import TOXIC
+from medsafe.llm.storage import small_batches
 from medsafe.llm.words import fresh_name
 from medsafe.session import work_path
 
@@ -59,6 +60,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
         path = work_path(spark, name.replace(" ", "_"))
-        stage(spark, docs, folder).write.parquet(path)
+        with small_batches(spark):
+            stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
