@@ -26,7 +26,7 @@ CHUNK = 1 << 15
 #: Fragments merged at once when the pieces of a long text are put together.
 FAN_IN = 16
 #: Distinct words whose tokens a task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: Neither tokenizer joins what stands before and after such a space.
 _CUT = regex.compile(r"(?<=\S) ")
 _ODD = regex.compile(r"\s |^ ")
@@ -165,11 +165,6 @@ class Aligner:
         return rows
 
 
-@functools.lru_cache(maxsize=1)
-def _aligner(vocabularies: Vocabularies) -> Aligner:
-    return Aligner(vocabularies)
-
-
 def words_of(text: str) -> list[str]:
     """The text cut at spaces that tokens of neither tokenizer cross."""
     return _CUT.split(text) if _ODD.search(text) else text.split(" ")
@@ -250,13 +245,13 @@ def _merge(step: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
 
 def _encode(vocabularies) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(vocabularies.value)
+        aligner = Aligner(vocabularies.value)  # its words are forgotten with the task
         for batch in batches:
             first = size = 0
             lengths = pc.fill_null(pc.utf8_length(batch["run"]), 0).to_pylist()
             for i, n in enumerate(lengths):
                 size += n
-                if size >= 16 * CHUNK or i == len(lengths) - 1:
+                if size >= 8 * CHUNK or i == len(lengths) - 1:
                     yield _encoded(aligner, batch.slice(first, i + 1 - first))
                     first, size = i + 1, 0
 
