@@ -7,7 +7,8 @@ class-balanced random forest over the case dataset, split 80/20, with median,
 mode and one-hot encodings fitted on the training split only.
 
 A bundle is a folder: the fitted ``PipelineModel``, the boosted trees on their
-own (for attributions), the fill values, and a one-line JSON metadata record
+own (for attributions), the background rows that explanations compare with, the fill
+values, and a one-line JSON metadata record
 (feature names and count, metrics, threshold, model type, training date).
 Everything is written with Spark, so the folder may live on any shared
 file system.
@@ -40,6 +41,8 @@ RISK_PARAMS = {"rounds": 400, "step": 0.05, "depth": 6, "row_sample": 0.8, "col_
 # Forest settings; Spark's deepest allowed tree stands in for "unlimited depth".
 FOREST_PARAMS = {"trees": 300, "depth": 30, "seed": 42}
 RISK_KEY, RISK_LABEL = "subject_id", "ADR_flag"
+#: What a stored bundle holds; bundles with other parts are fitted anew.
+BUNDLE_PARTS = ["model", "trees", "background", "meta"]
 
 
 # ---------------------------------------------------------------- bundle I/O
@@ -58,8 +61,8 @@ def read_json(spark: SparkSession, path: str) -> dict:
 class Bundle:
     """A fitted model with its fill values and metadata, saved under one folder."""
 
-    def __init__(self, pipeline: PipelineModel, meta: dict, path: str | None = None):
-        self.pipeline, self.meta, self.path = pipeline, meta, path
+    def __init__(self, pipeline: PipelineModel, meta: dict, path: str | None = None, background: DataFrame | None = None):
+        self.pipeline, self.meta, self.path, self.background = pipeline, meta, path, background
 
     @property
     def features(self) -> list[str]:
@@ -70,14 +73,18 @@ class Bundle:
         trees = [s for s in self.pipeline.stages if isinstance(s, GBTClassificationModel)]
         if trees:
             trees[0].write().overwrite().save(f"{path}/trees")
-        write_json(spark, self.meta, f"{path}/meta")
+        if self.background is not None:
+            self.background.write.mode("overwrite").parquet(f"{path}/background")
+            self.background = spark.read.parquet(f"{path}/background")
+        write_json(spark, self.meta | {"has_background": self.background is not None}, f"{path}/meta")
         self.path = path
         return self
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Bundle":
         meta = read_json(spark, f"{path}/meta")  # written last, so a half-saved bundle counts as missing
-        return Bundle(PipelineModel.load(f"{path}/model"), meta, path)
+        background = spark.read.parquet(f"{path}/background") if meta.get("has_background") else None
+        return Bundle(PipelineModel.load(f"{path}/model"), meta, path, background)
 
 
 def _prepare(df: DataFrame, meta: dict) -> DataFrame:
@@ -99,6 +106,12 @@ def score(bundle: Bundle, df: DataFrame, threshold: float = 0.5, keep: list[str]
     return out.select(*keep, s.alias("score"), F.when(s >= F.lit(threshold), 1).otherwise(0).cast("int").alias("prediction"))
 
 
+def log_odds(bundle: Bundle, df: DataFrame, keep: list[str]) -> DataFrame:
+    """The boosted model's output in log-odds, exact where the probability is close to 0 or 1."""
+    out = bundle.pipeline.transform(_prepare(df, bundle.meta))
+    return out.select(*keep, (2 * vector_to_array("rawPrediction")[1]).alias("log_odds"))
+
+
 # ---------------------------------------------------------------- risk model
 
 
@@ -126,15 +139,27 @@ def best_round(losses: list[float], patience: int = 50) -> int:
     return best_i + 1
 
 
+def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The model as it was after its first ``rounds`` trees; boosting never changes earlier trees."""
+    context = SparkSession.active().sparkContext
+    jvm, new_array = context._jvm, context._gateway.new_array
+    trees = new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, rounds)
+    weights = new_array(jvm.double, rounds)
+    fitted = model._java_obj.trees()
+    for i in range(rounds):
+        trees[i], weights[i] = fitted[i], float(model.treeWeights[i])
+    cut = jvm.org.apache.spark.ml.classification.GBTClassificationModel(model.uid, trees, weights, model.numFeatures, model.numClasses)
+    return model._copyValues(GBTClassificationModel(cut))
+
+
 def fit_risk_model(split: DataFrame, feats: list[str], params: dict = RISK_PARAMS, weight: bool = True,
-                   train_rows: DataFrame | None = None, patience: int = 50) -> Bundle:
+                   train_rows: DataFrame | None = None, patience: int | None = 50) -> Bundle:
     """Fit boosted trees on train (or ``train_rows``), early-stopped on the validation split.
 
-    All rounds are fitted first; the validation log loss after every round
+    All rounds are fitted once; the validation log loss after every round
     (``evaluateEachIteration``) then gives the round count after which
-    ``patience`` further rounds brought no gain, and the model is refitted to
-    that many rounds when it is shorter (same seed and input, so the same
-    leading trees). Spark's GBT is first-order and samples columns per node.
+    ``patience`` further rounds brought no gain, and later trees are cut off.
+    With no ``patience`` all rounds stay. Spark's GBT is first-order and samples columns per node.
     """
     train = train_rows if train_rows is not None else split.where(F.col("split") == "train")
     fill = column_medians(split.where(F.col("split") == "train"), feats)
@@ -148,21 +173,18 @@ def fit_risk_model(split: DataFrame, feats: list[str], params: dict = RISK_PARAM
     fit_rows = materialize(rows(train))
     assembler = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep")
 
-    def gbt(rounds):
-        return GBTClassifier(
-            featuresCol="features", labelCol="_label", weightCol="_w", maxIter=rounds,
-            stepSize=params["step"], maxDepth=params["depth"], subsamplingRate=params["row_sample"],
-            featureSubsetStrategy=str(params["col_sample"]), seed=params["seed"], lossType="logistic",
-        )
-
-    pipeline = Pipeline(stages=[assembler, gbt(params["rounds"])]).fit(fit_rows)
+    gbt = GBTClassifier(
+        featuresCol="features", labelCol="_label", weightCol="_w", maxIter=params["rounds"],
+        stepSize=params["step"], maxDepth=params["depth"], subsamplingRate=params["row_sample"],
+        featureSubsetStrategy=str(params["col_sample"]), seed=params["seed"], lossType="logistic",
+    )
+    pipeline = Pipeline(stages=[assembler, gbt]).fit(fit_rows)
     val = split.where(F.col("split") == "validation")
-    kept = params["rounds"]
-    if not val.isEmpty():
+    if patience is not None and not val.isEmpty():
         losses = pipeline.stages[-1].evaluateEachIteration(assembler.transform(rows(val)))
         kept = best_round(list(losses), patience)
         if kept < params["rounds"]:
-            pipeline = Pipeline(stages=[assembler, gbt(kept)]).fit(fit_rows)
+            pipeline = PipelineModel([assembler, first_rounds(pipeline.stages[-1], kept)])
     meta.update({
         "model_type": "gradient_boosted_trees",
         "feature_names": feats,
@@ -187,15 +209,16 @@ class RiskModel:
     """Fit (or reuse) the risk model of one base folder and expose its outputs."""
 
     def __init__(self, spark: SparkSession, base: str, params: dict = RISK_PARAMS, weight: bool = True,
-                 oversample: bool = False):
+                 oversample: bool = False, patience: int | None = 50):
         self.spark, self.base, self.params = spark, base, params
-        self.weight, self.oversample = weight, oversample
+        self.weight, self.oversample, self.patience = weight, oversample, patience
         self.tables = features.PatientTables(spark, base)
         self._bundle: Bundle | None = None
         self._split: DataFrame | None = None
 
     def key(self) -> str:
-        text = json.dumps([self.base, input_fingerprint(self.spark, self.base), self.params, self.weight, self.oversample], sort_keys=True)
+        settings = [self.params, self.weight, self.oversample, self.patience, BUNDLE_PARTS]
+        text = json.dumps([self.base, input_fingerprint(self.spark, self.base), *settings], sort_keys=True)
         return hashlib.sha1(text.encode()).hexdigest()[:16]
 
     def path(self) -> str:
@@ -225,7 +248,8 @@ class RiskModel:
                 self._bundle = Bundle.load(self.spark, self.path())
             except AnalysisException:  # not saved yet
                 b = fit_risk_model(self.split(), self.feature_names(), self.params, self.weight,
-                                   self.train_rows_fitted() if self.oversample else None)
+                                   self.train_rows_fitted() if self.oversample else None, self.patience)
+                b.background = features.background_sample(self.split(), RISK_KEY).select(RISK_KEY, *b.features)
                 sc = self.scored_with(b, 0.5)
                 b.meta["threshold"] = float(M.best_threshold(sc.where(F.col("split") == "validation")).first()["threshold"])
                 b.meta["metrics"] = [r.asDict() for r in split_report(sc, b.meta["threshold"]).collect()]

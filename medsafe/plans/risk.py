@@ -9,7 +9,7 @@ from medsafe.functions.risk import age_group
 from medsafe.operators import metrics as M
 from medsafe.plans import explain
 from medsafe.plans.audit import fairness_audit
-from medsafe.plans.models import RISK_KEY, Bundle, RiskModel, SeriousnessModel, feature_importance, score, score_cases
+from medsafe.plans.models import RISK_KEY, Bundle, RiskModel, SeriousnessModel, feature_importance, log_odds, score, score_cases
 from medsafe.session import work_path
 from medsafe.sources.tables import load, require_inputs
 
@@ -42,14 +42,42 @@ def risk_scoring(spark: SparkSession, base: str, threshold: float = 0.5) -> Data
     return score(rm.bundle(), rm.split(), threshold, [RISK_KEY])
 
 
-def _arrays(spark, base, background: bool = False):
+def risk_model_job_fixed_rounds(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The risk model with all its rounds: one row per split with counts and metrics at the tuned threshold.
+
+    Writes every patient's split, label and score, from which another engine can
+    recompute the metrics, and saves the model with its settings and threshold.
+    """
+    rm = RiskModel(spark, base, patience=None)
+    b = rm.bundle()
+    out = out_dir or work_path(spark, "risk_model_fixed_rounds")
+    b.save(spark, f"{out}/bundle")
+    rm.scored().select(RISK_KEY, "split", "label", "score").write.mode("overwrite").parquet(f"{out}/scores")
+    metrics = M.evaluate_splits(spark.read.parquet(f"{out}/scores"), b.meta["threshold"])
+    return metrics.select(
+        "split", F.lit(b.meta["n_trees"]).cast("int").alias("rounds"), "threshold", "n_samples", "positives", "tn", "fp", "fn", "tp",
+        "accuracy", "precision", "recall", "f1", "auc", "average_precision", "log_loss")
+
+
+def _arrays(spark, base):
     rm = RiskModel(spark, base)
     b = rm.bundle()
-    bg = None
-    if background:
-        from medsafe.plans.features import background_sample
-        bg = background_sample(rm.split(), RISK_KEY, 100, 42)
-    return rm, b, explain.attribution_arrays(spark, b, rm.split(), RISK_KEY, bg)
+    return rm, b, explain.attribution_arrays(spark, b, rm.split(), RISK_KEY)
+
+
+def background_attributions(spark: SparkSession, base: str) -> DataFrame:
+    """Every patient's risk explained against the background patients saved with the model.
+
+    A feature's attribution is its share of the difference between the patient's log-odds and the mean
+    log-odds of the background (``base_value``), in which unknown features take a background patient's values.
+    """
+    rm = RiskModel(spark, base)
+    b = Bundle.load(spark, rm.bundle().path)
+    ids = [r[RISK_KEY] for r in b.background.select(RISK_KEY).collect()]  # a sample of bounded size
+    arrays = explain.attribution_arrays(spark, b, rm.split(), RISK_KEY, b.background)
+    long = explain.long_attributions(arrays, b.features, RISK_KEY)
+    return long.join(log_odds(b, rm.split(), [RISK_KEY]), RISK_KEY).select(
+        RISK_KEY, "feature", "attribution", "base_value", "log_odds", F.col(RISK_KEY).isin(ids).alias("in_background"))
 
 
 def shapley_attributions(spark: SparkSession, base: str) -> DataFrame:
