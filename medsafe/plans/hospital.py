@@ -70,7 +70,7 @@ def icu_totals(icu: DataFrame, key: str, count_name: str, los_name: str) -> Data
 
 
 def describe_codes(dx: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Diagnoses with the title of the exact (code, version) entry; null when none."""
+    """Diagnoses or procedures with the title of the exact (code, version) entry; null when none."""
     d = dictionary.select("icd_code", "icd_version", "long_title").dropDuplicates(["icd_code", "icd_version"])
     return dx.join(d, ["icd_code", "icd_version"], "left").select(
         *dx.columns, "long_title"
@@ -148,8 +148,8 @@ def admission_summary(adm, patients, dx, rx, labs, icu) -> DataFrame:
     )
 
 
-def patient_summary(patients, adm, dx, rx, labs, icu) -> DataFrame:
-    """One row per patient: admissions, mean stay, death flag and zero-filled totals."""
+def patient_summary(patients, adm, dx, rx, labs, icu, procedures: DataFrame | None = None) -> DataFrame:
+    """One row per patient: admissions, mean stay, death flag and zero-filled totals, procedures too if given."""
     a = adm.where(F.col("subject_id").isNotNull()).groupBy("subject_id").agg(
         F.count(F.lit(1)).alias("num_admissions"),
         F.avg(duration("admittime", "dischtime")).alias("avg_los_days"),
@@ -163,12 +163,17 @@ def patient_summary(patients, adm, dx, rx, labs, icu) -> DataFrame:
         .join(icu_totals(icu, "subject_id", "num_icu_stays", "total_icu_los_days"), "subject_id", "left")
     )
     zero = F.lit(0).cast("bigint")
+    of_procedures = []
+    if procedures is not None:
+        out = out.join(keyed_counts(procedures, "subject_id", "total_procedures"), "subject_id", "left")
+        of_procedures = [F.coalesce("total_procedures", zero).alias("total_procedures")]
     return out.select(
         *patients.columns,
         F.coalesce("num_admissions", zero).alias("num_admissions"),
         "avg_los_days",
         F.coalesce("ever_died_in_hospital", F.lit(0)).cast("int").alias("ever_died_in_hospital"),
         F.coalesce("total_diagnoses", zero).alias("total_diagnoses"),
+        *of_procedures,
         F.coalesce("total_prescriptions", zero).alias("total_prescriptions"),
         F.coalesce("total_lab_tests", zero).alias("total_lab_tests"),
         F.coalesce("num_icu_stays", zero).alias("num_icu_stays"),
@@ -246,9 +251,14 @@ def patient_summary_report(spark: SparkSession, base: str) -> DataFrame:
     return patient_summary(
         _t(spark, base, "patients"), _t(spark, base, "admissions"), _t(spark, base, "diagnoses_icd"),
         _t(spark, base, "prescriptions"), _t(spark, base, "labevents"), _t(spark, base, "icustays"),
+        _t(spark, base, "procedures_icd"),
     )
 
 
+def procedures_with_titles(spark: SparkSession, base: str) -> DataFrame:
+    return describe_codes(_t(spark, base, "procedures_icd"), _t(spark, base, "d_icd_procedures"))
+
+
 def diagnoses_with_titles(spark: SparkSession, base: str) -> DataFrame:
     return describe_codes(_t(spark, base, "diagnoses_icd"), _t(spark, base, "d_icd_diagnoses"))
 
@@ -354,6 +364,12 @@ def top_diagnoses(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     return top_counts(titled, ["icd_code", "long_title"], k)
 
 
+def top_procedures(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """The k most frequent procedures that have a title."""
+    titled = procedures_with_titles(spark, base).where(F.col("long_title").isNotNull())
+    return top_counts(titled, ["icd_code", "long_title"], k)
+
+
 def top_lab_items(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     labs = _t(spark, base, "labevents").select("itemid")
     # Count per item first (map-side combine), then attach the label.
@@ -393,23 +409,26 @@ def prescription_profile(spark: SparkSession, base: str) -> DataFrame:
 def hospital_summary_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Write the patient summary and its side tables; return the patient summary.
 
-    Side tables: admission summary, diagnoses with titles, prescriptions with
-    durations, key lab rows with their first/last values, and ICU stays.
+    Side tables: admission summary with procedure counts, diagnoses and procedures
+    with titles, prescriptions with durations, key lab rows with their first/last values, ICU
+    stays, and vital signs with their range per stay. What builds on a side table reads it back.
     """
     out = out_dir or work_path(spark, "hospital_summary")
-    key_labs = key_lab_events_report(spark, base)
-    sides = {
-        "admission_summary": admission_summary_report(spark, base),
-        "diagnoses_with_titles": diagnoses_with_titles(spark, base),
-        "prescriptions": prescription_durations(spark, base),
-        "key_lab_events": key_labs,
-        "lab_first_last": lab_first_last(key_labs),
-        "icustays": _t(spark, base, "icustays"),
-        "patient_summary": patient_summary_report(spark, base),
-    }
-    for name, df in sides.items():
+
+    def written(name: str, df: DataFrame) -> DataFrame:
         df.write.mode("overwrite").parquet(f"{out}/{name}")
-    return spark.read.parquet(f"{out}/patient_summary")
+        return spark.read.parquet(f"{out}/{name}")
+
+    performed = keyed_counts(_t(spark, base, "procedures_icd"), "hadm_id", "num_procedures")
+    admissions = admission_summary_report(spark, base).join(performed, "hadm_id", "left")
+    written("admission_summary", admissions.fillna(0, ["num_procedures"]))
+    written("diagnoses_with_titles", diagnoses_with_titles(spark, base))
+    written("procedures_with_titles", procedures_with_titles(spark, base))
+    written("prescriptions", prescription_durations(spark, base))
+    written("lab_first_last", lab_first_last(written("key_lab_events", key_lab_events_report(spark, base))))
+    written("icustays", _t(spark, base, "icustays"))
+    written("vitals_per_stay", vitals_per_stay(written("vital_signs", key_vital_signs_report(spark, base))))
+    return written("patient_summary", patient_summary_report(spark, base))
 
 
 def lab_result_quantiles_approx(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
@@ -449,8 +468,10 @@ def vital_sign_stats(vitals: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- typed ingest of text tables
 
-INGEST_TABLES = ["patients", "admissions", "icustays", "diagnoses_icd", "prescriptions", "labevents",
-                 "d_icd_diagnoses", "d_labitems"]
+INGEST_TABLES = ["patients", "admissions", "icustays", "diagnoses_icd", "procedures_icd", "prescriptions", "labevents",
+                 "chartevents", "d_icd_diagnoses", "d_icd_procedures", "d_labitems"]
+#: Quotes inside a text are doubled, so any text, line feeds and backslashes included, reads back as it was.
+TEXT_FORMAT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def _typed(field: T.StructField) -> Column:
@@ -463,13 +484,14 @@ def read_text_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A headered CSV table: every column read as text, then cast to the declared types.
 
     Time columns are parsed from ``yyyy-MM-dd HH:mm:ss`` text (blank is null;
-    malformed text is an error), dates from ``yyyy-MM-dd``.
+    malformed text is an error), dates from ``yyyy-MM-dd``. Texts may hold line feeds, so
+    each file is read by one task; large exports should come in several files.
     """
     from medsafe.functions.time import parse_timestamps
     from medsafe.sources.tables import SCHEMAS
 
     schema = SCHEMAS[name]
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.options(**TEXT_FORMAT, multiLine=True, inferSchema=False).csv(path)
     ts_cols = [f.name for f in schema.fields if f.dataType.simpleString() == "timestamp_ntz"]
     typed = parse_timestamps(raw, ts_cols)
     return typed.select(*[

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the hospital summaries, over views named after the tables."""
 
-from medsafe.plans.hospital import KEY_LABS
+from medsafe.plans.hospital import KEY_LABS, VITAL_SIGNS
 
 _KEY_MAP = "MAP {" + ", ".join(f"{k}: '{v}'" for k, v in KEY_LABS.items()) + "}"
 _DAYS = "((epoch_us(dischtime) - epoch_us(admittime)) / 86400000000.0)"
@@ -20,12 +20,13 @@ LEFT JOIN (SELECT hadm_id, count(*) n, sum(los) los FROM icustays GROUP BY 1) i
 PATIENT_SUMMARY_SQL = f"""
 SELECT p.*, coalesce(a.n, 0) AS num_admissions, a.avg_los AS avg_los_days,
   coalesce(a.died, 0) AS ever_died_in_hospital,
-  coalesce(d.n, 0) AS total_diagnoses, coalesce(r.n, 0) AS total_prescriptions,
+  coalesce(d.n, 0) AS total_diagnoses, coalesce(o.n, 0) AS total_procedures, coalesce(r.n, 0) AS total_prescriptions,
   coalesce(l.n, 0) AS total_lab_tests, coalesce(i.n, 0) AS num_icu_stays, coalesce(i.los, 0.0) AS total_icu_los_days
 FROM patients p
 LEFT JOIN (SELECT subject_id, count(*) n, avg({_DAYS}) avg_los, max(hospital_expire_flag) died FROM admissions GROUP BY 1) a
   ON p.subject_id = a.subject_id
 LEFT JOIN (SELECT subject_id, count(*) n FROM diagnoses_icd GROUP BY 1) d ON p.subject_id = d.subject_id
+LEFT JOIN (SELECT subject_id, count(*) n FROM procedures_icd GROUP BY 1) o ON p.subject_id = o.subject_id
 LEFT JOIN (SELECT subject_id, count(*) n FROM prescriptions GROUP BY 1) r ON p.subject_id = r.subject_id
 LEFT JOIN (SELECT subject_id, count(*) n FROM labevents GROUP BY 1) l ON p.subject_id = l.subject_id
 LEFT JOIN (SELECT subject_id, count(*) n, sum(los) los FROM icustays GROUP BY 1) i ON p.subject_id = i.subject_id
@@ -138,3 +139,26 @@ PRESCRIPTION_PROFILE_SQL = """
 SELECT count(*) AS prescriptions, count(DISTINCT drug) AS unique_drugs, count(DISTINCT hadm_id) AS admissions,
   count(hadm_id) / count(DISTINCT hadm_id) AS mean_per_admission FROM prescriptions
 """
+
+TOP_PROCEDURES_SQL = """
+SELECT p.icd_code, t.long_title, count(*) AS count
+FROM procedures_icd p
+JOIN (SELECT DISTINCT icd_code, icd_version, long_title FROM d_icd_procedures) t USING (icd_code, icd_version)
+GROUP BY 1, 2 ORDER BY 3 DESC, 1, 2 LIMIT 10
+"""
+
+_VITALS = f"""
+SELECT stay_id, MAP {{{", ".join(f"{k}: '{v}'" for k, v in VITAL_SIGNS.items())}}}[itemid] AS vital_sign, valuenum
+FROM chartevents WHERE itemid IN ({", ".join(map(str, VITAL_SIGNS))})
+"""
+
+VITALS_PER_STAY_SQL = f"""
+SELECT stay_id, vital_sign, avg(valuenum) AS mean, min(valuenum) AS min, max(valuenum) AS max
+FROM ({_VITALS}) WHERE stay_id IS NOT NULL GROUP BY 1, 2
+"""
+
+VITAL_SIGN_STATS_SQL = f"""
+SELECT vital_sign, count(valuenum) AS n, round_even(avg(valuenum), 2) AS mean, round_even(stddev_samp(valuenum), 2) AS std,
+  round_even(min(valuenum), 2) AS min, round_even(max(valuenum), 2) AS max
+FROM ({_VITALS}) GROUP BY 1
+"""

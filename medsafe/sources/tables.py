@@ -38,6 +38,11 @@ SCHEMAS: dict[str, T.StructType] = {
         ("subject_id", L), ("hadm_id", L), ("seq_num", I), ("icd_code", S), ("icd_version", I),
     ),
     "d_icd_diagnoses": _schema(("icd_code", S), ("icd_version", I), ("long_title", S)),
+    "procedures_icd": _schema(
+        ("subject_id", L), ("hadm_id", L), ("seq_num", I), ("chartdate", DT), ("icd_code", S), ("icd_version", I),
+    ),
+    "d_icd_procedures": _schema(("icd_code", S), ("icd_version", I), ("long_title", S)),
+    "chartevents": _schema(("stay_id", L), ("itemid", L), ("charttime", TS), ("valuenum", D)),
     "prescriptions": _schema(
         ("subject_id", L), ("hadm_id", L), ("pharmacy_id", L), ("drug_type", S), ("drug", S),
         ("starttime", TS), ("stoptime", TS), ("route", S),
@@ -49,6 +54,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "d_labitems": _schema(("itemid", L), ("label", S), ("fluid", S), ("category", S)),
     "ae_extract_lines": _schema(("file_name", S), ("line_no", L), ("line", S)),
+    "ae_release_lines": _schema(("file_name", S), ("line_no", L), ("line", S)),
     "case_reports": _schema(
         ("safety_report_id", S), ("report_type", S), ("serious", S), ("age_at_onset", S),
         ("age_group", S), ("sex", S), ("pregnant", S), ("lactating", S),

@@ -11,7 +11,8 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "patients", "admissions", "icustays", "diagnoses_icd", "d_icd_diagnoses", "prescriptions",
-    "labevents", "d_labitems", "ae_extract_lines", "case_reports", "case_drugs", "case_reactions",
+    "labevents", "d_labitems", "procedures_icd", "d_icd_procedures", "chartevents", "ae_extract_lines", "ae_release_lines",
+    "case_reports", "case_drugs", "case_reactions",
 ]
 
 

@@ -30,6 +30,9 @@ CASES = [
     (h.top_prescribed_drugs, sql.TOP_PRESCRIBED_DRUGS_SQL),
     (h.prescription_durations, sql.PRESCRIPTION_DURATIONS_SQL),
     (h.prescription_profile, sql.PRESCRIPTION_PROFILE_SQL),
+    (h.top_procedures, sql.TOP_PROCEDURES_SQL),
+    (h.vitals_per_stay_report, sql.VITALS_PER_STAY_SQL),
+    (h.vital_sign_stats_report, sql.VITAL_SIGN_STATS_SQL),
 ]
 
 
@@ -113,3 +116,19 @@ def test_approx_lab_quantiles_rank_error(spark, dataset):
             target = math.ceil(p * len(v))
             ranks = [i + 1 for i, x in enumerate(v) if x == r[name]]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(v) + 1
+
+
+def test_any_text_survives_a_text_table(spark, tmp_path):
+    """Titles made up to hold every character that text tables give a meaning to."""
+    titles = ["plain", 'a "quoted" word', "two\nlines", "a, comma", "back\\slash", "\\", '"', " spaces ", "tab\t", "a\r\nb", None]
+    rows = [(str(i), 9, t) for i, t in enumerate(titles)]
+    df = spark.createDataFrame(rows, "icd_code string, icd_version int, long_title string")
+    df.write.options(**h.TEXT_FORMAT).csv(str(tmp_path / "titles"))
+    assert sorted(h.read_text_table(spark, str(tmp_path / "titles"), "d_icd_procedures").collect()) == sorted(df.collect())
+
+
+def test_vital_signs_keep_only_named_items(spark, dataset):
+    folder, duck = dataset
+    v = h.key_vital_signs_report(spark, folder)
+    assert v.where("vital_sign is null").count() == 0
+    assert v.count() == duck.sql(f"SELECT count(*) FROM chartevents WHERE itemid IN {tuple(h.VITAL_SIGNS)}").fetchall()[0][0]

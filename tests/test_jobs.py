@@ -23,11 +23,15 @@ def test_hospital_summary_job_writes_side_tables(spark, dataset):
     out = tempfile.mkdtemp(prefix="hs-")
     summary = hospital.hospital_summary_job(spark, folder, out)
     for name in ["admission_summary", "diagnoses_with_titles", "prescriptions", "key_lab_events", "lab_first_last",
-                 "icustays", "patient_summary"]:
+                 "icustays", "procedures_with_titles", "vital_signs", "vitals_per_stay", "patient_summary"]:
         assert os.path.isdir(os.path.join(out, name))
     assert summary.count() == spark.read.parquet(f"{folder}/patients.parquet").count()
     rx = spark.read.parquet(os.path.join(out, "prescriptions"))
     assert "duration_hours" in rx.columns
+    admissions = spark.read.parquet(os.path.join(out, "admission_summary"))
+    found = admissions.select("hadm_id", "num_procedures").distinct().agg(F.sum("num_procedures")).first()[0]
+    done = spark.read.parquet(f"{folder}/procedures_icd.parquet").join(admissions.select("hadm_id").distinct(), "hadm_id").count()
+    assert found == done > 0
 
 
 def test_patient_feature_job_writes_features_label_and_merged(spark, dataset):
