@@ -15,6 +15,8 @@ hot; the literal fan-out is still available as ``assembled_case_rows``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +55,10 @@ class Extracts:
             self._cache[key] = extracts.parse_extract(self.lines, keyword, columns, self.headers())
         return self._cache[key]
 
+    def names(self, keyword: str) -> dict[str, list[str]]:
+        """The header of each file of one kind."""
+        return {f: names for f, names in self.headers() if extracts.has_keyword(keyword, f)}
+
     def drug(self) -> DataFrame:
         return self.kind("drug", DRUG_COLS)
 
@@ -80,11 +86,12 @@ def primary_suspects(drug: DataFrame) -> DataFrame:
     return drug.where(F.col("drugname").isNotNull() & (F.upper("role_cod") == "PS"))
 
 
-def distinct_indications(indi: DataFrame) -> DataFrame:
+def distinct_indications(indi: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Distinct raw (primaryid, indi_pt) pairs with the earliest line holding each."""
-    return indi.groupBy("primaryid", "indi_pt").agg(
+    return indi.groupBy(*by, "primaryid", "indi_pt").agg(
         F.min(F.struct("file_name", "line_no")).alias("first")
     ).select(
+        *by,
         "primaryid",
         "indi_pt",
         F.col("first.file_name").alias("first_file_name"),
@@ -139,38 +146,38 @@ def assemble_cases(ex: Extracts) -> DataFrame:
 # ------------------------------------------------------------- summary (no fan-out)
 
 
-def report_factors(ex: Extracts, severe_codes: list[str] = SEVERE_OUTCOMES) -> DataFrame:
+def report_factors(ex: Extracts, severe_codes: list[str] = SEVERE_OUTCOMES, by: Sequence[str] = ()) -> DataFrame:
     """Per report: reactions r, distinct indications i, outcomes o, therapies t, severe d.
 
     Only reports with at least one reaction appear; i, o, t are at least 1.
     """
-    pid = F.col("primaryid")
-    r = ex.reac().where(pid.isNotNull() & F.col("pt").isNotNull()).groupBy("primaryid").agg(
+    pid, report = F.col("primaryid"), [*by, "primaryid"]
+    r = ex.reac().where(pid.isNotNull() & F.col("pt").isNotNull()).groupBy(*report).agg(
         F.count(F.lit(1)).alias("r")
     )
     i = (
-        ex.indi().where(pid.isNotNull()).select("primaryid", "indi_pt").distinct()
-        .groupBy("primaryid").agg(F.count(F.lit(1)).alias("i"))
+        ex.indi().where(pid.isNotNull()).select(*report, "indi_pt").distinct()
+        .groupBy(*report).agg(F.count(F.lit(1)).alias("i"))
     )
     o = (
-        ex.outc().where(pid.isNotNull()).select("primaryid", "outc_code").distinct()
-        .groupBy("primaryid")
+        ex.outc().where(pid.isNotNull()).select(*report, "outc_code").distinct()
+        .groupBy(*report)
         .agg(
             F.count(F.lit(1)).alias("o"),
             F.count_if(F.col("outc_code").isin(severe_codes)).alias("d"),
         )
     )
     t = (
-        ex.ther().where(pid.isNotNull()).select("primaryid", "start_dt", "end_dt").distinct()
-        .groupBy("primaryid").agg(F.count(F.lit(1)).alias("t"))
+        ex.ther().where(pid.isNotNull()).select(*report, "start_dt", "end_dt").distinct()
+        .groupBy(*report).agg(F.count(F.lit(1)).alias("t"))
     )
     one = F.lit(1).cast("bigint")
     return (
-        r.join(i, "primaryid", "left")
-        .join(o, "primaryid", "left")
-        .join(t, "primaryid", "left")
+        r.join(i, report, "left")
+        .join(o, report, "left")
+        .join(t, report, "left")
         .select(
-            "primaryid",
+            *report,
             "r",
             F.greatest(F.coalesce("i", one), one).alias("i"),
             F.greatest(F.coalesce("o", one), one).alias("o"),
@@ -180,7 +187,7 @@ def report_factors(ex: Extracts, severe_codes: list[str] = SEVERE_OUTCOMES) -> D
     )
 
 
-def leading_indications(ex: Extracts, n: int = 3) -> DataFrame:
+def leading_indications(ex: Extracts, n: int = 3, by: Sequence[str] = ()) -> DataFrame:
     """Per cleaned drug, its first ``n`` distinct cleaned indications in order of first appearance.
 
     A case row is ordered by its drug line, then reaction line, then the
@@ -189,30 +196,30 @@ def leading_indications(ex: Extracts, n: int = 3) -> DataFrame:
     the smallest (drug line, indication first line) over the drug's lines whose
     report has a reaction.
     """
-    pid = F.col("primaryid")
+    pid, report = F.col("primaryid"), [*by, "primaryid"]
     with_reaction = (
-        ex.reac().where(pid.isNotNull() & F.col("pt").isNotNull()).select("primaryid").distinct()
+        ex.reac().where(pid.isNotNull() & F.col("pt").isNotNull()).select(*report).distinct()
     )
     ind = (
-        distinct_indications(ex.indi().where(pid.isNotNull()))
+        distinct_indications(ex.indi().where(pid.isNotNull()), by)
         .withColumn("ind", normalize_term("indi_pt"))
         .where(F.col("ind").isNotNull())
-        .groupBy("primaryid", "ind")
+        .groupBy(*report, "ind")
         .agg(F.min(F.struct("first_file_name", "first_line_no")).alias("ik"))
     )
     drugs = (
         primary_suspects(ex.drug())
-        .join(with_reaction, "primaryid", "left_semi")
-        .select("primaryid", normalize_term("drugname").alias("drugname"), "file_name", "line_no")
+        .join(with_reaction, report, "left_semi")
+        .select(*report, normalize_term("drugname").alias("drugname"), "file_name", "line_no")
     )
     firsts = (
-        drugs.join(ind, "primaryid")
-        .groupBy("drugname", "ind")
+        drugs.join(ind, report)
+        .groupBy(*by, "drugname", "ind")
         .agg(F.min(F.struct("file_name", "line_no", "ik")).alias("k"))
     )
-    w = Window.partitionBy("drugname").orderBy("k")
+    w = Window.partitionBy(*by, "drugname").orderBy("k")
     top = firsts.withColumn("pos", F.row_number().over(w)).where(F.col("pos") <= n)
-    return top.groupBy("drugname").agg(
+    return top.groupBy(*by, "drugname").agg(
         F.array_join(
             F.transform(F.sort_array(F.collect_list(F.struct("pos", "ind"))), lambda s: s["ind"]),
             ", ",
@@ -220,24 +227,29 @@ def leading_indications(ex: Extracts, n: int = 3) -> DataFrame:
     )
 
 
-def drug_safety_summary(ex: Extracts, severe_codes: list[str] = SEVERE_OUTCOMES) -> DataFrame:
-    """Per cleaned suspect drug: ADR_Count, indi_pt, Severe_Outcome_Rate, ADR_Rate."""
-    factors = report_factors(ex, severe_codes)
+def drug_safety_summary(ex: Extracts, severe_codes: list[str] = SEVERE_OUTCOMES, by: Sequence[str] = ()) -> DataFrame:
+    """Per cleaned suspect drug: ADR_Count, indi_pt, Severe_Outcome_Rate, ADR_Rate.
+
+    With ``by``, columns that every extract table has, each of their values is summarised alone.
+    """
+    factors = report_factors(ex, severe_codes, by)
     suspects = primary_suspects(ex.drug()).where(F.col("primaryid").isNotNull())
     counts = (
-        suspects.select("primaryid", normalize_term("drugname").alias("drugname"))
-        .join(factors, "primaryid")
-        .groupBy("drugname")
+        suspects.select(*by, "primaryid", normalize_term("drugname").alias("drugname"))
+        .join(factors, [*by, "primaryid"])
+        .groupBy(*by, "drugname")
         .agg(
             F.sum(F.col("r") * F.col("i") * F.col("o") * F.col("t")).alias("ADR_Count"),
             F.sum(F.col("r") * F.col("i") * F.col("d") * F.col("t")).alias("severe_rows"),
         )
     )
-    total = counts.agg(F.sum("ADR_Count").alias("total"))
+    total = counts.groupBy(*by).agg(F.sum("ADR_Count").alias("total"))
+    shared = counts.join(total, list(by)) if by else counts.crossJoin(F.broadcast(total))  # one-row side
     summary = (
-        counts.crossJoin(F.broadcast(total))  # one-row side
-        .join(leading_indications(ex), "drugname", "left")
+        shared
+        .join(leading_indications(ex, by=by), [*by, "drugname"], "left")
         .select(
+            *by,
             "drugname",
             F.col("ADR_Count").cast("bigint").alias("ADR_Count"),
             F.coalesce("indi_pt", F.lit("")).alias("indi_pt"),

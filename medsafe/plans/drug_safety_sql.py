@@ -186,3 +186,23 @@ lookup AS (
 )"""
 
 DRUG_SIGNAL_LOOKUP_SQL = LOOKUP_CTE + "\nSELECT * FROM lookup"
+
+ADVERSE_EVENT_SIGNAL_SQL = PARSED + f""",
+d AS (SELECT DISTINCT primaryid, {_norm('drugname')} AS drugname FROM drug
+      WHERE primaryid IS NOT NULL AND drugname IS NOT NULL AND upper(role_cod) = 'PS'),
+r AS (SELECT DISTINCT primaryid, {_norm('pt')} AS pt FROM reac WHERE primaryid IS NOT NULL AND pt IS NOT NULL),
+both_d AS (SELECT * FROM d WHERE primaryid IN (SELECT primaryid FROM r)),
+both_r AS (SELECT * FROM r WHERE primaryid IN (SELECT primaryid FROM d)),
+n AS (
+  SELECT drugname, pt, count(*)::DOUBLE AS n_pair,
+    (SELECT count(*) FROM both_d x WHERE x.drugname = p.drugname)::DOUBLE AS n_drug,
+    (SELECT count(*) FROM both_r x WHERE x.pt = p.pt)::DOUBLE AS n_reaction,
+    (SELECT count(DISTINCT primaryid) FROM both_d)::DOUBLE AS n_reports
+  FROM (SELECT * FROM d JOIN r USING (primaryid)) p GROUP BY drugname, pt
+)
+SELECT *,
+  CASE WHEN n_reports = n_drug OR n_reaction = n_pair THEN NULL
+       ELSE (n_pair / n_drug) / ((n_reaction - n_pair) / (n_reports - n_drug)) END AS prr,
+  CASE WHEN n_drug = n_pair OR n_reaction = n_pair THEN NULL
+       ELSE n_pair * (n_reports - n_drug - n_reaction + n_pair) / ((n_drug - n_pair) * (n_reaction - n_pair)) END AS ror
+FROM n"""

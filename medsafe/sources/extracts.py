@@ -57,6 +57,12 @@ def read_extract_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["ae_extract_lines"]).parquet(path)
 
 
+def release_quarter(file_name: Column | str = "file_name") -> Column:
+    """The quarter in a file's name, such as ``23Q4`` (the first one after the last ``/``); null if there is none."""
+    found = F.upper(F.regexp_extract(base_name(file_name), "([0-9]{2}[Qq][1-4])", 1))
+    return F.when(found != "", found)
+
+
 def discover_extract_files(lines: DataFrame, keywords: list[str] = KINDS) -> DataFrame:
     """One row per (keyword, file_name) whose name matches; ``lines`` = its line count.
 
@@ -98,7 +104,8 @@ def collect_headers(lines: DataFrame) -> list[tuple[str, list[str]]]:
     return [(r["file_name"], list(r["names"])) for r in rows]
 
 
-def _py_matches(keyword: str, file_name: str) -> bool:
+def has_keyword(keyword: str, file_name: str) -> bool:
+    """As ``matches_keyword``, for one name."""
     name = file_name.rsplit("/", 1)[-1].lower()
     return keyword.lower() in name and name.endswith(".txt")
 
@@ -115,7 +122,7 @@ def parse_extract(lines: DataFrame, keyword: str, columns: list[str] | None = No
     """
     if headers is None:
         headers = collect_headers(lines)
-    matched = sorted((f, n) for f, n in headers if _py_matches(keyword, f))
+    matched = sorted((f, n) for f, n in headers if has_keyword(keyword, f))
     if columns is None:
         columns = []
         for _, names in matched:
@@ -129,7 +136,7 @@ def parse_extract(lines: DataFrame, keyword: str, columns: list[str] | None = No
     # One row per matching file, already held by the driver: a proven-small broadcast.
     header_table = F.broadcast(spark.createDataFrame(matched, schema))
     data = (
-        lines.where((F.col("line_no") > 1) & (F.col("line") != "") & matches_keyword(keyword))
+        lines.where((F.col("line_no") > 1) & (F.col("line") != "") & F.col("file_name").isin([f for f, _ in matched]))  # pushed to the scan
         .join(header_table, "file_name")
         .withColumn("fields", F.split("line", SEPARATOR, -1))
         .where(F.size("fields") <= F.size("names"))
