@@ -152,39 +152,26 @@ def first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificatio
     return model._copyValues(GBTClassificationModel(cut))
 
 
+def _fitting_rows(df: DataFrame, feats: list[str], meta: dict, weights: DataFrame | None) -> DataFrame:
+    filled = _prepare(df.select(*feats, RISK_LABEL), meta)
+    return _weight_column(filled, RISK_LABEL, weights).withColumn("_label", F.col(RISK_LABEL).cast("double"))
+
+
 def fit_risk_model(split: DataFrame, feats: list[str], params: dict = RISK_PARAMS, weight: bool = True,
                    train_rows: DataFrame | None = None, patience: int | None = 50) -> Bundle:
-    """Fit boosted trees on train (or ``train_rows``), early-stopped on the validation split.
+    """Fit boosted trees on train (or ``train_rows``), early-stopped on the validation split unless ``patience`` is None.
 
-    All rounds are fitted once; the validation log loss after every round
-    (``evaluateEachIteration``) then gives the round count after which
-    ``patience`` further rounds brought no gain, and later trees are cut off.
-    With no ``patience`` all rounds stay. Spark's GBT is first-order and samples columns per node.
+    Spark's GBT is first-order and samples columns per node.
     """
     train = train_rows if train_rows is not None else split.where(F.col("split") == "train")
-    fill = column_medians(split.where(F.col("split") == "train"), feats)
-    meta = {"numeric_fill": fill}
-    weights = class_weights(train, RISK_LABEL) if weight else None
-
-    def rows(df):
-        return _weight_column(_prepare(df.select(*feats, RISK_LABEL), meta), RISK_LABEL, weights).withColumn(
-            "_label", F.col(RISK_LABEL).cast("double"))
-
-    fit_rows = materialize(rows(train))
-    assembler = VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep")
-
+    meta = {"numeric_fill": column_medians(split.where(F.col("split") == "train"), feats)}
+    fit_rows = materialize(_fitting_rows(train, feats, meta, class_weights(train, RISK_LABEL) if weight else None))
     gbt = GBTClassifier(
         featuresCol="features", labelCol="_label", weightCol="_w", maxIter=params["rounds"],
         stepSize=params["step"], maxDepth=params["depth"], subsamplingRate=params["row_sample"],
         featureSubsetStrategy=str(params["col_sample"]), seed=params["seed"], lossType="logistic",
     )
-    pipeline = Pipeline(stages=[assembler, gbt]).fit(fit_rows)
-    val = split.where(F.col("split") == "validation")
-    if patience is not None and not val.isEmpty():
-        losses = pipeline.stages[-1].evaluateEachIteration(assembler.transform(rows(val)))
-        kept = best_round(list(losses), patience)
-        if kept < params["rounds"]:
-            pipeline = PipelineModel([assembler, first_rounds(pipeline.stages[-1], kept)])
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=feats, outputCol="features", handleInvalid="keep"), gbt]).fit(fit_rows)
     meta.update({
         "model_type": "gradient_boosted_trees",
         "feature_names": feats,
@@ -192,10 +179,27 @@ def fit_risk_model(split: DataFrame, feats: list[str], params: dict = RISK_PARAM
         "params": params,
         "class_weighted": weight,
         "n_trees": pipeline.stages[-1].getNumTrees,
-        "early_stopping_patience": patience,
+        "early_stopping_patience": None,
         "trained_at": _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S"),
     })
-    return Bundle(pipeline, meta)
+    bundle = Bundle(pipeline, meta)
+    return bundle if patience is None else stopped_early(bundle, split, train, patience)
+
+
+def stopped_early(bundle: Bundle, split: DataFrame, train: DataFrame, patience: int) -> Bundle:
+    """The model without the trees that came after its best round on the validation split.
+
+    The validation log loss after every round gives the round after which ``patience``
+    further ones brought no gain. ``train`` holds the rows of the fit, which set the class weights.
+    """
+    model, kept = bundle.pipeline.stages[-1], bundle.meta["n_trees"]
+    val = split.where(F.col("split") == "validation")
+    if not val.isEmpty():
+        weights = class_weights(train, RISK_LABEL) if bundle.meta["class_weighted"] else None
+        rows = _fitting_rows(val, bundle.features, bundle.meta, weights)
+        kept = best_round(list(model.evaluateEachIteration(bundle.pipeline.stages[0].transform(rows))), patience)
+    pipeline = PipelineModel([*bundle.pipeline.stages[:-1], first_rounds(model, kept)])
+    return Bundle(pipeline, bundle.meta | {"n_trees": kept, "early_stopping_patience": patience})
 
 
 def split_report(scored: DataFrame, threshold: float) -> DataFrame:
@@ -247,8 +251,7 @@ class RiskModel:
             try:
                 self._bundle = Bundle.load(self.spark, self.path())
             except AnalysisException:  # not saved yet
-                b = fit_risk_model(self.split(), self.feature_names(), self.params, self.weight,
-                                   self.train_rows_fitted() if self.oversample else None, self.patience)
+                b = self._fitted()
                 b.background = features.background_sample(self.split(), RISK_KEY).select(RISK_KEY, *b.features)
                 sc = self.scored_with(b, 0.5)
                 b.meta["threshold"] = float(M.best_threshold(sc.where(F.col("split") == "validation")).first()["threshold"])
@@ -256,6 +259,15 @@ class RiskModel:
                 self._bundle = b.save(self.spark, self.path())
         return self._bundle
 
+    def _fitted(self) -> Bundle:
+        """The model with all its rounds, or that one cut to its best round, so both take a single fit."""
+        if self.patience is None:
+            rows = self.train_rows_fitted() if self.oversample else None
+            return fit_risk_model(self.split(), self.feature_names(), self.params, self.weight, rows, None)
+        whole = RiskModel(self.spark, self.base, self.params, self.weight, self.oversample, None)
+        whole.tables, whole._split = self.tables, self.split()
+        return stopped_early(whole.bundle(), self.split(), self.train_rows_fitted(), self.patience)
+
     def scored_with(self, b: Bundle, threshold: float) -> DataFrame:
         sc = score(b, self.split(), threshold, [RISK_KEY, RISK_LABEL, "split"])
         return sc.withColumnRenamed(RISK_LABEL, "label")

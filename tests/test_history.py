@@ -50,5 +50,5 @@ def test_equal_times(spark):
 
     rx = spark.createDataFrame([(10, " a\u00a0", t[2]), (10, "A", t[3]), (10, "b", t[4]), (10, "c", t[0])], "hadm_id long, drug string, starttime timestamp_ntz")
     key = labs.withColumn("hadm_id", F.lit(10).cast("long")).withColumn("lab_name", F.lit("Creatinine"))
-    changes = history.lab_change_after_drug(rx.withColumn("drug", F.regexp_replace("drug", r"\\\\u00a0", " ")), key).collect()
+    changes = history.lab_change_after_drug(rx, key).collect()
     assert [tuple(r) for r in changes] == [("A", "Creatinine", 1, 2.0, 3.0, 1)]
