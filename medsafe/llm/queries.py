@@ -160,7 +160,7 @@ def alignment_counts(docs: DataFrame, vocabularies: alignment.Vocabularies, chun
     broken = runs.where(~F.col("valid") & ~whole).select("text_id").distinct()
     long = runs.where(~whole).join(broken, "text_id", "left_anti")
     used = runs.where(whole).unionByName(long)
-    counted = alignment.with_link_counts(used.drop("groups"), alignment.link_counts(used))
+    counted = stored(alignment.with_link_counts(used.drop("groups"), alignment.link_counts(used)).drop("a", "b"), "counted_links")
     sums = ["n_a", "n_b", "n_groups", "n_best", "count_sum"]
     digests_of_long = digests.joined_checksums(long.where("groups != ''"), "text_id", "place", "groups", ";")
     of_long = counted.where(~whole).groupBy("text_id").agg(*(F.sum(c).alias(c) for c in sums)).join(digests_of_long, "text_id", "left")
