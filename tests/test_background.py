@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from medsafe.plans import explain
 from medsafe.plans.features import background_sample
-from medsafe.plans.models import Bundle, first_rounds, log_odds
+from medsafe.plans.models import Bundle, first_rounds, log_odds, score
 
 NAMES = ["x1", "x2", "x3", "x4"]
 
@@ -89,3 +89,26 @@ def test_first_rounds_equal_a_shorter_fit(spark, rows, rounds):
 
     assert scores(cut) == scores(short) == scores(PipelineModel.load(path))
     assert cut.stages[-1].featureImportances == short.stages[-1].featureImportances
+
+
+def test_importance_and_drivers_follow_from_the_attributions(spark, rows, bundle):
+    some = rows.limit(30)
+    arrays = explain.attribution_arrays(spark, bundle, some, "id")
+    values = {r["id"]: dict(zip(NAMES, r["attributions"], strict=True)) for r in arrays.collect()}
+
+    importance = explain.global_importance(explain.long_attributions(arrays, NAMES, "id"), NAMES).orderBy("rank").collect()
+    means = {c: np.mean([abs(v[c]) for v in values.values()]) for c in NAMES}
+    assert [r["feature"] for r in importance] == sorted(NAMES, key=lambda c: -means[c])
+    assert all(r["mean_abs_attribution"] == pytest.approx(means[r["feature"]]) and r["n_samples"] == 30 for r in importance)
+
+    top = explain.top_contributors_long(arrays, NAMES, "id", 2).collect()
+    assert len(top) == 60
+    for r in top:
+        ranked = sorted(NAMES, key=lambda c: -abs(values[r["id"]][c]))
+        assert r["feature"] == ranked[r["rank"] - 1] and r["attribution"] == values[r["id"]][r["feature"]]
+
+    explained = explain.explain_rows(score(bundle, some, 0.5, ["id"]), arrays, NAMES, "id", 3).collect()
+    assert len(explained) == 30
+    for r in explained:
+        assert r["explanation"] == "Risk driven by: " + ", ".join(d["feature"] for d in r["drivers"])
+        assert all(d["magnitude"] == abs(d["attribution"]) and d["direction"] == ("up" if d["attribution"] > 0 else "down") for d in r["drivers"])
