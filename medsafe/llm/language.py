@@ -23,6 +23,8 @@ from medsafe.llm import words as W
 #: Texts of each language used for learning, about.
 TRAINING_ROWS = 3_000
 SWITCH_PRICE = 12.0
+#: Characters labelled together; all texts advance word by word at once, so more of them cost fewer steps.
+TOGETHER = 1 << 21
 _TABLE = 1 << 16
 _LETTERS = 0x33480
 #: First code points of the blocks of scripts; a letter has the script of the last block before it.
@@ -90,7 +92,7 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang", rows: int = T
     uses = np.zeros((len(_SCRIPTS), len(languages)))
     for i, name in enumerate(languages):
         texts = list(sample["text"][sample["lang"] == name])
-        for a, b in W.buffered(texts):
+        for a, b in W.buffered(texts, TOGETHER):
             found = letter_words(texts[a:b])
             inside = np.repeat(found.starts - np.cumsum(found.ends - found.starts) + (found.ends - found.starts), found.ends - found.starts)
             counts[:, i] += np.bincount(found.trigrams[inside + np.arange(len(inside))], minlength=_TABLE)
@@ -147,7 +149,7 @@ def language_finder(model: Model) -> Callable[[Column], Column]:
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             texts, out = [t or "" for t in texts], []
-            for a, b in W.buffered(texts):
+            for a, b in W.buffered(texts, TOGETHER):
                 found = letter_words(texts[a:b])
                 if not len(found.starts) or not model.languages:
                     out += [("und", 0.0, [])] * (b - a)

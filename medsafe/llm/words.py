@@ -102,11 +102,11 @@ def hashed_words(texts: Sequence[bytes | None], classes: np.ndarray) -> Words:
     return Words(hashes, np.searchsorted(starts, begins), starts, ends, begins, buffer)
 
 
-def buffered(texts: Sequence[bytes | None]) -> Iterator[tuple[int, int]]:
-    """Ranges of texts that fill one buffer each."""
+def buffered(texts: Sequence[bytes | None], most: int = BUFFER_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of texts that fill one buffer of at most ``most`` bytes each."""
     first = size = 0
     for i, t in enumerate(texts):
-        if i > first and size + len(t or b"") > BUFFER_BYTES:
+        if i > first and size + len(t or b"") > most:
             yield first, i
             first, size = i, 0
         size += len(t or b"")
