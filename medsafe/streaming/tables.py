@@ -13,17 +13,23 @@ from medsafe.sources.tables import SCHEMAS
 
 # Hash buckets of an upserted table: a micro-batch rewrites only the buckets it touches.
 UPSERT_BUCKETS = 16
+# Files of a stored table per micro-batch: all of them are there, and each batch rewrites the buckets it touches.
+STORED_FILES = 64
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, pattern: str | None = None,
                  max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` arriving in ``folder`` (one file per trigger)."""
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files).option(
-        "pathGlobFilter", pattern or f"{name}.parquet"
-    )
+    """Stream table ``name`` stored below ``folder``, as one Parquet file or a folder of them.
+
+    With ``pattern``, stream the files of that name arriving in ``folder`` instead, ``max_files`` per trigger.
+    """
+    reader = spark.readStream
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(folder)
+    if pattern:
+        return reader.option("maxFilesPerTrigger", max_files).option("pathGlobFilter", pattern).parquet(folder)
+    # A stream from a single file must name it by a glob.
+    return reader.option("maxFilesPerTrigger", STORED_FILES).parquet(f"{folder.rstrip('/')}/{{{name}}}.parquet")
 
 
 def stream_paths(spark: SparkSession, name: str, out: str | None = None) -> tuple[str, str]:

@@ -67,3 +67,17 @@ def test_suspect_counts_wait_for_headers(spark, dataset):
         F.count(F.lit(1)).alias("suspect_rows"), F.count_distinct("primaryid").alias("reports"))
     assert _rows(got) == _rows(ref)
     assert _rows(jobs.suspect_count_stream(spark, arrive, out, "ae_extract_lines-*.parquet")) == _rows(ref)
+
+
+def _stored_as_folders(spark, folder, *names):
+    stored = tempfile.mkdtemp(prefix="stored-")
+    for name in names:
+        load(spark, folder, name).repartition(3).write.parquet(f"{stored}/{name}.parquet")
+    return stored
+
+
+def test_prescriptions_and_extracts_stored_as_folders_are_streamed(spark, dataset):
+    folder, _ = dataset
+    stored = _stored_as_folders(spark, folder, "prescriptions", "ae_extract_lines")
+    assert _rows(jobs.admission_exposure_stream(spark, stored)) == _rows(fe.drug_exposure_report(spark, folder))
+    assert _rows(jobs.suspect_drug_stream_counts(spark, stored)) == _rows(jobs.suspect_drug_stream_counts(spark, folder))
