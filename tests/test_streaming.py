@@ -81,3 +81,9 @@ def test_prescriptions_and_extracts_stored_as_folders_are_streamed(spark, datase
     stored = _stored_as_folders(spark, folder, "prescriptions", "ae_extract_lines")
     assert _rows(jobs.admission_exposure_stream(spark, stored)) == _rows(fe.drug_exposure_report(spark, folder))
     assert _rows(jobs.suspect_drug_stream_counts(spark, stored)) == _rows(jobs.suspect_drug_stream_counts(spark, folder))
+
+
+def test_labs_stored_as_a_folder_are_streamed(spark, dataset):
+    folder, _ = dataset
+    stored = _stored_as_folders(spark, folder, "labevents", "d_labitems")
+    assert _rows(jobs.key_lab_latest_stream(spark, stored)) == _rows(fe.latest_lab_values(spark, folder))
