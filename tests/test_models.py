@@ -161,3 +161,14 @@ def test_fit_with_oversampled_train_rows(spark):
     from medsafe.operators.metrics import roc_auc
 
     assert roc_auc(s.withColumnRenamed("ADR_flag", "label")).first()["auc"] > 0.85
+
+
+def test_rows_for_a_fit_fill_all_cores_and_keep_their_places(spark):
+    from medsafe.plans.models import CORE_ROWS, spread_for_fit
+
+    rows = spark.range(CORE_ROWS * 20).select((F.col("id") % 9_973).alias("a"), F.rand(1).alias("b"))
+    few = spread_for_fit(rows.coalesce(1))
+    assert few.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert few.count() == rows.count()
+    placed = [df.select(F.spark_partition_id(), "a", "b").collect() for df in (few, spread_for_fit(few.repartition(3)))]
+    assert placed[0] == placed[1]
