@@ -172,3 +172,15 @@ def test_rows_for_a_fit_fill_all_cores_and_keep_their_places(spark):
     assert few.count() == rows.count()
     placed = [df.select(F.spark_partition_id(), "a", "b").collect() for df in (few, spread_for_fit(few.repartition(3)))]
     assert placed[0] == placed[1]
+
+
+def test_attributions_look_up_the_pattern_of_passed_tests():
+    rng = np.random.default_rng(4)
+    feat = np.array([[0, 1, 2], [2, 0, -1], [1, -1, -1]])
+    lo = np.array([[0.1, -np.inf, -0.5], [-np.inf, -1.0, -np.inf], [0.3, -np.inf, -np.inf]])
+    hi = np.array([[np.inf, 0.3, 0.5], [0.5, 0.1, np.inf], [np.inf, np.inf, np.inf]])
+    leaves = explain.LeafPaths(np.ones(3), feat, lo, hi, np.ones((3, 3)), 3, 3)
+    x = np.vstack([rng.normal(size=(300, 3)), [[0.1, 0.3, 0.5], [-1.0, 0.3, -0.5], [np.nan, np.nan, np.nan]]])
+    index = explain.PatternIndex(leaves)
+    found = index.patterns(index.intervals(x), slice(None), slice(None))
+    assert (found == explain._pattern_of(explain.passes(x, leaves))).all()
