@@ -184,3 +184,30 @@ def test_attributions_look_up_the_pattern_of_passed_tests():
     index = explain.PatternIndex(leaves)
     found = index.patterns(index.intervals(x), slice(None), slice(None))
     assert (found == explain._pattern_of(explain.passes(x, leaves))).all()
+
+
+def test_merged_leaves_explain_rows_alike_with_fewer_lookups():
+    rng = np.random.default_rng(8)
+    leaves = []
+
+    def grow(depth, tests):
+        if depth == 6:
+            leaves.append(tests)
+            return
+        f, t, share = int(rng.integers(8)), float(rng.integers(1, 9)), rng.uniform(0.1, 0.9)
+        lo, hi, z = tests.get(f, (-np.inf, np.inf, 1.0))
+        grow(depth + 1, tests | {f: (lo, min(hi, t), z * share)})
+        grow(depth + 1, tests | {f: (max(lo, t), hi, z * (1 - share))})
+
+    for _ in range(5):
+        grow(0, {})
+    feat = np.array([[*t, *[-1] * (6 - len(t))] for t in leaves])
+    lo, hi, cover = (np.array([[*(v[k] for v in t.values()), *[none] * (6 - len(t))] for t in leaves]) for k, none in enumerate((-np.inf, np.inf, 1.0)))
+    paths = explain.LeafPaths(rng.normal(size=len(leaves)), feat, lo, hi, cover, 6, 8)
+    table, index = explain.pattern_table(paths), explain.PatternIndex(paths)
+    merged = explain.MergedLeaves(paths, table, index)
+    assert len(merged.table) <= len(leaves) // 3
+    x = rng.integers(0, 10, (700, 8)).astype(float)
+    want = (table[np.arange(len(leaves)), explain._pattern_of(explain.passes(x, paths))][..., None] * (feat[..., None] == np.arange(8))).sum(axis=(1, 2))
+    for got in (explain.attributions_matrix(x, merged.feat, merged.table, merged), explain.attributions_matrix(x, feat, table, index)):
+        assert np.abs(got - want).max() < 1e-12
