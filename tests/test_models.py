@@ -6,6 +6,7 @@ import itertools
 import math
 import os
 import tempfile
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from medsafe.operators.oversampling import smote
 from medsafe.plans import explain
-from medsafe.plans.models import Bundle, score
+from medsafe.plans.models import Bundle, RiskModel, score, split_report
 
 
 def _toy(spark, n=300, seed=0):
@@ -50,6 +51,22 @@ def test_planted_signal_is_learned_and_bundle_scores_the_same(spark):
     assert sorted(a.select("id", "score").collect()) == sorted(c.select("id", "score").collect())
 
 
+def test_metrics_score_each_patient_once(spark):
+    df = _toy(spark)
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(v):
+        seen.add(1)
+        return v
+
+    split = df.select(F.col("id").alias("subject_id"), counted("x1").alias("x1"), "x2", "x3", F.col("y").alias("ADR_flag"),
+                      F.when(F.col("id") % 3 == 0, "test").otherwise("train").alias("split"))
+    scored = RiskModel.scored_with(SimpleNamespace(split=lambda: split), _bundle(spark, df), 0.5)
+    assert split_report(scored, 0.5).count() == 2
+    assert seen.value == df.count()
+
+
 def _value(nodes, x, S):
     """Path-dependent expectation of one tree given the features in S (brute force)."""
     def walk(n):
