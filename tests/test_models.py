@@ -191,6 +191,16 @@ def test_rows_for_a_fit_fill_all_cores_and_keep_their_places(spark):
     assert placed[0] == placed[1]
 
 
+def test_rows_for_boosting_rounds_take_few_tasks_and_keep_their_places(spark):
+    from medsafe.plans.models import ROUND_ROWS, spread_for_rounds
+
+    rows = spark.range(ROUND_ROWS * 4).select((F.col("id") % 9_973).alias("a"), F.rand(1).alias("b")).localCheckpoint()
+    placed = [spread_for_rounds(rows.repartition(n)) for n in (1, 7)]
+    assert [df.rdd.getNumPartitions() for df in placed] == [2, 2]
+    first, second = (df.select(F.spark_partition_id(), "a", "b").collect() for df in placed)
+    assert first == second and len(first) == ROUND_ROWS * 4
+
+
 def test_attributions_look_up_the_pattern_of_passed_tests():
     rng = np.random.default_rng(4)
     feat = np.array([[0, 1, 2], [2, 0, -1], [1, -1, -1]])
