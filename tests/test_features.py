@@ -73,3 +73,10 @@ def test_tail_fraction_empty_when_floor_is_zero(spark):
     df = spark.range(6).withColumnRenamed("id", "k")
     assert fe.tail_fraction(df, "k", 0.15).count() == 0
     assert [r["k"] for r in fe.tail_fraction(spark.range(20).withColumnRenamed("id", "k"), "k", 0.15).collect()] == [17, 18, 19]
+
+
+def test_shared_patient_tables_are_read_once(spark, dataset):
+    """Labels, flags and the merged set build on them, and none reads all lab events or prescriptions again."""
+    tables = fe.PatientTables(spark, dataset[0])
+    for shared in (tables.panel(), tables.exposure_mean()):
+        assert not shared.inputFiles()
