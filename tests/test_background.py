@@ -112,3 +112,9 @@ def test_importance_and_drivers_follow_from_the_attributions(spark, rows, bundle
     for r in explained:
         assert r["explanation"] == "Risk driven by: " + ", ".join(d["feature"] for d in r["drivers"])
         assert all(d["magnitude"] == abs(d["attribution"]) and d["direction"] == ("up" if d["attribution"] > 0 else "down") for d in r["drivers"])
+
+
+def test_columns_kept_with_every_feature(spark):
+    one = spark.createDataFrame([(1, [0.5, -1.0], 0.1, 2.0)], "id long, attributions array<double>, base_value double, log_odds double")
+    got = explain.long_attributions(one, ["a", "b"], "id", ["log_odds"]).collect()
+    assert sorted(map(tuple, got)) == [(1, "a", 0.5, 0.1, 2.0), (1, "b", -1.0, 0.1, 2.0)]
